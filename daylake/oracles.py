@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over the input tables registered as views by name."""
+
+ORACLE_SQL: dict[str, str] = {}
