@@ -386,3 +386,12 @@ def rerun_single_day(spark: SparkSession, tables_dir: str, day: str = "2025-04-1
     entries = read_table(spark, tables_dir, TIME_ENTRIES).select(*RERUN_COLUMNS)
     C.publish(spark, entries, name, f"{base}/tables")
     return rerun_day(spark, name, _responses(spark, tables_dir), day).select(*RERUN_COLUMNS)
+
+
+def plan_day_requests(spark: SparkSession, tables_dir: str, first: str = "2025-03-01", last: str = "2025-04-29",
+                      page_size: int | None = 1000) -> DataFrame:
+    """One API request per member owner and day of the range, with window bounds, page size and URL."""
+    from daylake.sources import rest
+    from daylake.sources.tables import MEMBERS
+    a, b = check_range(first, last)
+    return rest.plan_requests(read_table(spark, tables_dir, MEMBERS), a, b, page_size)

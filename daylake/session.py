@@ -30,3 +30,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``Dataset.checkpoint`` usable: adopt the configured folder when the context has none yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``daylake`` importable by the Python workers of the session's executors (once per context).
+
+    Deployments usually pass the package with ``--py-files``; this does the same at run time by zipping
+    the package into the shared checkpoint folder and adding it with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_daylake_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{fresh_root(spark, 'pyfiles')}/daylake.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    sc._daylake_shipped = True
