@@ -184,3 +184,18 @@ def split_entries_at_midnight(spark, d):
 
 def activity_streaks(spark, d):
     return IV.activity_streaks(_entries(spark, d))
+
+
+def predict_billable(spark, d, split_day: str = "2025-04-15"):
+    from daylake.operators import learn
+    return learn.predict_billable(_entries(spark, d), _t(spark, d, PROJECTS), split_day)
+
+
+def suggest_project(spark, d, split_day: str = "2025-04-15"):
+    from daylake.operators import learn
+    return learn.suggest_project(_entries(spark, d), split_day)
+
+
+def forecast_weekly_hours(spark, d, horizon: int = 4):
+    from daylake.operators import learn
+    return learn.forecast_weekly_hours(_entries(spark, d), horizon)
