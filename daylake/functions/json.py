@@ -9,7 +9,7 @@ two-element array ending in ``h`` only when the body is one complete JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Verdicts, in the order the rules are applied; the first that applies wins.
@@ -55,27 +55,30 @@ def is_object(element: Column) -> Column:
     return F.startswith(F.call_function("schema_of_variant", element), F.lit("OBJECT"))
 
 
-def classify(status: Column | str, body: Column | str) -> dict[str, Column]:
-    """Columns describing one response: verdict, elements (array length) and body_bytes.
+def classify_frame(df: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    """Add verdict, elements (array length) and body_bytes to each response row.
 
+    The body is parsed once into a column and every rule reads that column, so no branch re-parses it.
     ``elements`` is the array length for 'ok' and 'not_objects' and null otherwise.
     """
-    s, b = _col(status), _col(body)
-    w = wrapped_variant(b)
-    single = _is_single_value(w, b)
+    s, b = F.col(status), F.col(body)
+    parsed = df.withColumn("_w", wrapped_variant(b))
+    w = F.col("_w")
     arr = as_variant_array(body_value(w))
-    all_objects = F.forall(arr, is_object)
+    staged = parsed.withColumn("_single", _is_single_value(w, b)).withColumn("_arr", arr)
+    a = F.col("_arr")
     nbytes = F.octet_length(b).cast("bigint")
     verdict = (
         F.when(s.isNull() | (s != 200), F.lit(HTTP_ERROR))
         .when(b.isNull() | (nbytes == 0), F.lit(EMPTY_BODY))
-        .when(~single, F.lit(NOT_JSON))
-        .when(arr.isNull(), F.lit(NOT_ARRAY))
-        .when(~all_objects, F.lit(NOT_OBJECTS))
+        .when(~F.col("_single"), F.lit(NOT_JSON))
+        .when(a.isNull(), F.lit(NOT_ARRAY))
+        .when(~F.forall(a, is_object), F.lit(NOT_OBJECTS))
         .otherwise(F.lit(OK))
     )
-    elements = F.when(verdict.isin(OK, NOT_OBJECTS), F.array_size(arr))
-    return {"verdict": verdict, "elements": elements, "body_bytes": nbytes}
+    out = staged.withColumn("verdict", verdict).withColumn("body_bytes", nbytes)
+    out = out.withColumn("elements", F.when(F.col("verdict").isin(OK, NOT_OBJECTS), F.array_size("_arr")))
+    return out.drop("_w", "_single", "_arr")
 
 
 def landable(verdict: Column | str) -> Column:

@@ -18,14 +18,16 @@ OWNER_DAY = ["workspace_id", "user_id", "ds"]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id: identical repeated recordings count once."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id: repeated recordings of a response are identical rows and count once.
+
+    Whole-row distinct is a hash aggregate with map-side combining, so bodies are never sorted.
+    """
+    return responses.distinct()
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Distinct responses with verdict, elements and body_bytes (see ``daylake.functions.json``)."""
-    c = J.classify("status", "body")
-    return distinct_responses(responses).select("*", *[v.alias(k) for k, v in c.items()])
+    return J.classify_frame(distinct_responses(responses))
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:

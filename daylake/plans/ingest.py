@@ -81,7 +81,7 @@ def validate_and_stage(spark: SparkSession, responses: DataFrame, roots: Roots)
     and a lost executor never sends the job back to the source.
     """
     classified = R.classify_responses(responses)
-    classified.write.mode("overwrite").partitionBy("ds").parquet(roots.validated)
+    classified.write.mode("overwrite").parquet(roots.validated)
     staged = spark.read.parquet(roots.validated)
     R.quarantined(staged).write.mode("overwrite").parquet(roots.quarantine)
     return staged
@@ -201,9 +201,8 @@ CONVERT_COLUMNS = ["id", "userId", "workspaceId", "projectId", "taskId", "descri
 
 def _landed_rows_from_raw(spark: SparkSession, roots: Roots) -> DataFrame:
     """Owner-day bodies of the raw zone that are non-empty arrays of objects."""
-    raw = zones.read_raw(spark, roots.raw)
-    c = R.J.classify(F.lit(200), "body")
-    return raw.select("*", *[v.alias(k) for k, v in c.items()]).where(
+    raw = zones.read_raw(spark, roots.raw).withColumn("status", F.lit(200))
+    return R.J.classify_frame(raw).drop("status").where(
         (F.col("verdict") == R.J.OK) & (F.col("elements") > 0))
 
 

@@ -94,7 +94,7 @@ def latest_entry_versions(spark: SparkSession, d: str, name: str = "silver.time_
 
 SILVER_COLUMNS = ["entry_id", "workspace_id", "user_id", "project_id", "description", "billable",
                   "start_at", "end_at", "updated_at", "source"]
-SILVER_BUCKETS = 64
+SILVER_BUCKETS = 16
 
 _CHANGE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("userId", T.StringType()),
@@ -145,8 +145,8 @@ def merge_into_silver(spark: SparkSession, folder: str, changes: DataFrame) -> N
     merged = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     ensure_checkpoint_dir(spark)
     merged = merged.select(*SILVER_COLUMNS, "_response_id", "_position", "_bucket").checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
-     .parquet(folder))
+    (merged.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(folder))
 
 
 def merge_landed_into_silver(spark: SparkSession, d: str, name: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def merge_landed_into_silver(spark: SparkSession, d: str, name: str | None = Non
     before = before.select(*SILVER_COLUMNS[:8], F.col("landed_at").alias("updated_at"),
                            F.lit("bronze").alias("source"), F.lit(None).cast("bigint").alias("_response_id"),
                            F.lit(None).cast("int").alias("_position"))
-    before.withColumn("_bucket", _bucket()).write.partitionBy("_bucket").parquet(folder)
+    before.withColumn("_bucket", _bucket()).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
     changes = landed_changes(read_table(spark, d, API_RESPONSES))
     merge_into_silver(spark, folder, changes)
     merge_into_silver(spark, folder, changes)
