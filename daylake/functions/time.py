@@ -40,14 +40,28 @@ def utc_instant_literal(text: str) -> Column:
     return utc_instant(F.lit(text))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ holding UTC wall time.
+
+    Built from the value's own date and time fields, which never pass through the session time zone
+    (``timestamp_diff`` and casts to TIMESTAMP do, and shift wall times that fall in a DST gap).
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    secs = F.date_part(F.lit("SECOND"), t) * 1_000_000
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000 + secs.cast("long"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """end - start in microseconds for two TIMESTAMP_NTZ values (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """end - start in whole seconds, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    m = micros_between(start, end)
+    return F.when(m >= 0, F.floor(m / 1_000_000)).otherwise(-F.floor(-m / 1_000_000)).cast("long")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daylake.functions.time import micros_between, seconds_between, utc_day
+from daylake.functions.time import epoch_micros, micros_between, seconds_between, utc_day
 from daylake.operators.current import timed_current
 
 BUCKET_SECONDS = 3600
@@ -25,9 +25,7 @@ BUCKET_SECONDS = 3600
 
 def hour_bucket(ts: Column | str) -> Column:
     """Hour bucket of a TIMESTAMP_NTZ; monotone in time, independent of the session time zone."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
-                   / BUCKET_SECONDS)
+    return F.floor(epoch_micros(ts) / (BUCKET_SECONDS * 1_000_000))
 
 
 def running(df: DataFrame, key: list[str], bucket: str, order: list[Column],
