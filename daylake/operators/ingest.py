@@ -92,13 +92,36 @@ def parse_rows(bodies: DataFrame, schema: T.StructType, strict: bool = False) ->
     return rows.select(*[F.col(f"_e.{f.name}").alias(f.name) for f in schema.fields], "ds", *zones.LINEAGE)
 
 
+def _leaf_paths(schema: T.StructType, prefix: str = "") -> list[str]:
+    out = []
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}" if prefix else f.name
+        if isinstance(f.dataType, T.StructType):
+            out.extend(_leaf_paths(f.dataType, path))
+        else:
+            out.append(path)
+    return out
+
+
 def unreadable_days(bodies: DataFrame, schema: T.StructType) -> list:
-    """Days holding a body whose values cannot be read with ``schema`` (diagnostics for errors)."""
-    from pyspark.sql.types import ArrayType
-    loose = F.from_json("body", ArrayType(schema, True))
-    n_loose = F.size(F.filter(loose, lambda x: x.isNotNull()))
-    bad = bodies.where(loose.isNull() | (n_loose != F.json_array_length("body")))
-    return sorted(str(r["ds"]) for r in bad.select("ds").distinct().collect())
+    """Days holding an element value that cannot be read as its declared type (error diagnostics).
+
+    A value is unreadable when the element holds a non-null JSON value at a field path of the schema
+    and parsing with the schema yields null there.
+    """
+    pairs = bodies.select("ds", F.explode(F.arrays_zip(
+        F.from_json("body", T.ArrayType(schema, True)).alias("p"), J.element_variants("body").alias("v")))
+        .alias("z"))
+    bad = F.lit(False)
+    for path in _leaf_paths(schema):
+        raw = F.call_function("try_variant_get", F.col("z.v"), F.lit("$." + path))
+        present = raw.isNotNull() & ~F.call_function("is_variant_null", raw)
+        parsed = F.col("z.p").getField(path.split(".")[0])
+        for part in path.split(".")[1:]:
+            parsed = parsed.getField(part)
+        bad = bad | (present & parsed.isNull())
+    rows = pairs.where(bad).select("ds").distinct().collect()
+    return sorted(str(r["ds"]) for r in rows)
 
 
 def convert(spark: SparkSession, bodies: DataFrame, zone_root: str, schema: T.StructType | None = None,
