@@ -113,16 +113,27 @@ def convert_chunks(spark: SparkSession, effective: DataFrame, roots: Roots, sche
          .parquet(f"{roots.commits}"))
 
 
+class RejectedResponses(RuntimeError):
+    """Raised by a strict run when any response is rejected; nothing has been landed."""
+
+
 def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str | None = None,
              last: str | None = None, table: str = BRONZE_TABLE, schema: T.StructType | None = None,
-             chunk_days: int | None = None, stop_after_chunks: int | None = None) -> DataFrame:
+             chunk_days: int | None = None, stop_after_chunks: int | None = None,
+             fail_on_rejected: bool = False) -> DataFrame:
     """Ingest recorded responses for an inclusive day range and publish the bronze table.
 
     Returns the published table. Reports: quarantined responses, the run summary per owner-day and
     owner-days whose latest landing is empty while older rows stay published, under ``<base>/reports``.
+    With ``fail_on_rejected`` the run stops before landing anything when a response is rejected, and
+    the error carries the first rejected body.
     """
     roots = Roots(base.rstrip("/"))
     staged = validate_and_stage(spark, in_range(responses, first, last), roots)
+    if fail_on_rejected:
+        bad = spark.read.parquet(roots.quarantine).select("response_id", "reason", "body").first()
+        if bad is not None:
+            raise RejectedResponses(f"response {bad['response_id']} rejected ({bad['reason']}): {bad['body'][:500]}")
     I.land_raw(spark, R.latest_landable(staged), roots.raw)
     effective = R.latest_with_rows(staged)
     if schema is None:
@@ -394,3 +405,31 @@ def plan_day_requests(spark: SparkSession, tables_dir: str, first: str = "2025-0
     from daylake.sources.tables import MEMBERS
     a, b = check_range(first, last)
     return rest.plan_requests(read_table(spark, tables_dir, MEMBERS), a, b, page_size)
+
+
+def daily_run(spark: SparkSession, owners: DataFrame, first: str, last: str, base: str,
+              table: str = BRONZE_TABLE, page_size: int | None = 1000, transport_factory=None,
+              max_attempts: int = 3, backoff_seconds: float = 1.0, missing_only: bool = False) -> DataFrame:
+    """Plan, fetch, validate, land, convert and publish every owner-day of ``[first, last]``.
+
+    With ``missing_only`` only owner-days with no landed response in this lake are fetched (catch-up).
+    Responses are staged once under ``<base>/fetched/<run>`` before validation, so a retried task or a
+    second action never calls the API again for the staged copy.
+    """
+    from daylake.sources import rest
+
+    a, b = check_range(first, last)
+    plan = rest.plan_requests(owners, a, b, page_size)
+    roots = Roots(base.rstrip("/"))
+    if missing_only and zones.zone_exists(spark, roots.raw):
+        plan = plan.join(zones.read_raw(spark, roots.raw).select(*R.OWNER_DAY), R.OWNER_DAY, "left_anti")
+    kwargs = {"max_attempts": max_attempts, "backoff_seconds": backoff_seconds}
+    if transport_factory is not None:
+        kwargs["transport_factory"] = transport_factory
+    rest.fetch_and_stage(plan, f"{roots.base}/fetched/run={uuid.uuid4().hex[:12]}", **kwargs)
+    # Every fetch of this lake so far, so owner-days not fetched in this run keep their responses.
+    history = spark.read.parquet(f"{roots.base}/fetched")
+    history = history.select(
+        F.xxhash64("url", "fetched_at").alias("response_id"), "workspace_id", "user_id", "ds",
+        F.col("url").alias("request_url"), "page_size", "fetched_at", "status", "body")
+    return backfill(spark, history, roots.base, a, b, table=table)

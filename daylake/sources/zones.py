@@ -56,3 +56,22 @@ def write_partitions(df: DataFrame, root: str, fmt: str) -> None:
     """
     (df.hint("rebalance", "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").format(fmt).save(root))
+
+
+def scan_raw_entries(spark: SparkSession, root: str, days: list | None = None,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """One row per element of the landed bodies of ``days`` (all days when None), plus ds.
+
+    Field types are inferred jointly over the scanned days unless ``schema`` is given. Bodies that are
+    empty arrays or hold non-objects give no rows.
+    """
+    from daylake.functions import json as J
+    from daylake.operators import ingest as I
+
+    raw = read_raw(spark, root)
+    if days is not None:
+        raw = raw.where(F.col("ds").isin(list(days)))
+    raw = J.classify_frame(raw.withColumn("status", F.lit(200))).drop("status")
+    bodies = raw.where((F.col("verdict") == J.OK) & (F.col("elements") > 0))
+    st = schema if schema is not None else I.joint_schema(bodies)
+    return I.parse_rows(bodies, st).drop(*LINEAGE)
