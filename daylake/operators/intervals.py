@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from daylake.functions.time import epoch_micros, micros_between, seconds_between, utc_day
 from daylake.operators.current import timed_current
+from daylake.session import ensure_checkpoint_dir
 
 BUCKET_SECONDS = 3600
 
@@ -57,11 +58,19 @@ def running(df: DataFrame, key: list[str], bucket: str, order: list[Column],
     return out.drop(*[f"_p_{name}" for name in aggs])
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write an intermediate result that later steps read several times to the shared checkpoint
+    folder, so each read scans it instead of recomputing its lineage (and a lost executor only loses
+    work since this point)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _kept(entries: DataFrame, strict: bool) -> DataFrame:
     cur = timed_current(entries, ["user_id"])
     ok = F.col("start").isNotNull() & F.col("end").isNotNull()
     ok = ok & ((F.col("end") > F.col("start")) if strict else (F.col("end") >= F.col("start")))
-    return cur.where(ok).select("entry_id", "user_id", "start", "end")
+    return _materialise(cur.where(ok).select("entry_id", "user_id", "start", "end"))
 
 
 def islands(rows: DataFrame, gap_seconds: int) -> DataFrame:
@@ -71,8 +80,8 @@ def islands(rows: DataFrame, gap_seconds: int) -> DataFrame:
     b = rows.withColumn("_bucket", hour_bucket("start"))
     step1 = running(b, ["user_id"], "_bucket", order, {"_prev_end": ("end", "max", False)})
     limit = F.col("_prev_end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
-    step1 = step1.withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col("start") > limit), 1)
-                             .otherwise(0))
+    step1 = _materialise(step1.withColumn(
+        "_new", F.when(F.col("_prev_end").isNull() | (F.col("start") > limit), 1).otherwise(0)))
     step2 = running(step1, ["user_id"], "_bucket", order, {"island": ("_new", "sum", True)})
     return step2.drop("_bucket", "_prev_end", "_new")
 
@@ -114,8 +123,8 @@ def overlapping_entries(entries: DataFrame) -> DataFrame:
     )).alias("e")).select("entry_id", "user_id", "e.*")
     ev = ev.withColumn("_bucket", hour_bucket("t")).withColumn("dw", F.col("ws") - F.col("we"))
     order = [F.col("t"), F.col("prio"), F.col("entry_id")]
-    counted = running(ev, ["user_id"], "_bucket", order, {
-        "starts": ("ws", "sum", True), "ends": ("we", "sum", True), "cover": ("dw", "sum", True)})
+    counted = _materialise(running(ev, ["user_id"], "_bucket", order, {
+        "starts": ("ws", "sum", True), "ends": ("we", "sum", True), "cover": ("dw", "sum", True)}))
     # Time of the next event: inside the bucket, else the first event of the next non-empty bucket.
     first = counted.groupBy("user_id", "_bucket").agg(F.min("t").alias("_first"))
     nxt = first.select("user_id", "_bucket", F.lead("_first").over(
@@ -125,7 +134,7 @@ def overlapping_entries(entries: DataFrame) -> DataFrame:
         "_next_t", F.coalesce(F.lead("t").over(in_bucket), F.col("_next_bucket_t")))
     seg = F.when((F.col("cover") >= 2) & F.col("_next_t").isNotNull(),
                  micros_between("t", "_next_t")).otherwise(F.lit(0))
-    withnext = withnext.withColumn("_seg", seg.cast("bigint"))
+    withnext = _materialise(withnext.withColumn("_seg", seg.cast("bigint")))
     g = running(withnext, ["user_id"], "_bucket", order, {"covered": ("_seg", "sum", False)})
     g = g.withColumn("covered", F.coalesce("covered", F.lit(0)))
     per = g.where(F.col("prio").isin(0, 3)).groupBy("entry_id", "user_id").agg(

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daylake.functions.text import description_key, tag_key
+from daylake.functions.text import tag_key, with_description_key
 from daylake.functions.time import hours_between, utc_day
 from daylake.operators.current import current_entries, timed_current
 
@@ -171,18 +171,20 @@ def running_timers(entries: DataFrame, as_of: str) -> DataFrame:
 
 
 def description_frequency(entries: DataFrame) -> DataFrame:
-    cur = current_entries(entries, ["user_id", "description"])
-    k = cur.select("user_id", description_key("description").alias("description_key")).where(
-        F.col("description_key").isNotNull())
-    return k.groupBy("description_key").agg(F.count("*").alias("entries"),
-                                            F.count_distinct("user_id").alias("users"))
+    cur = with_description_key(current_entries(entries, ["user_id", "description"]))
+    counts = cur.groupBy("description_key").agg(F.count("*").alias("entries"),
+                                                 F.count_distinct("user_id").alias("users"))
+    return counts.where(F.col("description_key").isNotNull())
 
 
 def search_descriptions(entries: DataFrame, term: str) -> DataFrame:
+    import unicodedata
+
     cur = current_entries(entries, ["user_id", "description"]).where(F.col("description").isNotNull())
-    key = F.coalesce(description_key("description"), F.lit(""))
-    t = description_key(F.lit(term))
-    return cur.where(F.contains(key, F.coalesce(t, F.lit("")))).select("entry_id", "user_id", "description")
+    t = " ".join(unicodedata.normalize("NFC", term).replace("\u0130", "i").lower().split())
+    keyed = with_description_key(cur)
+    return keyed.where(F.contains(F.coalesce("description_key", F.lit("")), F.lit(t))).select(
+        "entry_id", "user_id", "description")
 
 
 def top_descriptions(entries: DataFrame, k: int = 20) -> DataFrame:
@@ -191,10 +193,9 @@ def top_descriptions(entries: DataFrame, k: int = 20) -> DataFrame:
     Counting every key is a partial aggregate, so the counts are exact at any scale; the top k is then
     taken with a distributed ordered limit.
     """
-    cur = current_entries(entries, ["description"])
-    keys = cur.select(description_key("description").alias("description_key")).where(
-        F.col("description_key").isNotNull())
-    counts = keys.groupBy("description_key").agg(F.count("*").alias("est_count"))
+    cur = with_description_key(current_entries(entries, ["description"]))
+    counts = cur.groupBy("description_key").agg(F.count("*").alias("est_count"))
+    counts = counts.where(F.col("description_key").isNotNull())
     return counts.orderBy(F.desc("est_count"), F.asc("description_key")).limit(k)
 
 
