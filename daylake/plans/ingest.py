@@ -94,10 +94,14 @@ def _committed(spark: SparkSession, roots: Roots) -> DataFrame | None:
 
 
 def convert_chunks(spark: SparkSession, effective: DataFrame, roots: Roots, schema: T.StructType,
-                   chunk_days: int | None, stop_after_chunks: int | None = None) -> None:
-    """Convert owner-days in chunks of days, committing each chunk's owner-days after its write."""
+                   chunk_days: int | None, stop_after_chunks: int | None = None) -> list:
+    """Convert owner-days in chunks of days, committing each chunk's owner-days after its write.
+
+    Returns the days that received new rows in this run.
+    """
     days = [r["ds"] for r in effective.select("ds").distinct().orderBy("ds").collect()]
     size = chunk_days or max(len(days), 1)
+    changed: list = []
     for i in range(0, len(days), size):
         chunk = effective.where(F.col("ds").isin(days[i:i + size]))
         done = _committed(spark, roots)
@@ -106,11 +110,36 @@ def convert_chunks(spark: SparkSession, effective: DataFrame, roots: Roots, sche
         if chunk.isEmpty():
             continue
         I.convert(spark, chunk, roots.parquet, schema)
+        changed.extend(r["ds"] for r in chunk.select("ds").distinct().collect())
         if stop_after_chunks is not None and i // size >= stop_after_chunks:
             # Written but not committed: exactly what a crash between write and commit leaves behind.
             raise BackfillStopped(f"stopped after writing chunk {i // size} without committing it")
         (chunk.select(*R.OWNER_DAY, "response_id").write.mode("append")
          .parquet(f"{roots.commits}"))
+    return sorted(changed)
+
+
+def publish_zone(spark: SparkSession, roots: Roots, table: str, changed_days: list) -> None:
+    """Publish the Parquet zone as ``table``.
+
+    When the table already holds this lake's rows with the same columns, only the changed days are
+    rewritten in place, so a daily run costs one day, not the whole history. Otherwise (first run, new
+    columns or types, or a table stored elsewhere) the whole zone is published as a new version.
+    """
+    zone = zones.read_columnar(spark, roots.parquet)
+    try:
+        location = C.table_location(spark, table)
+        current = spark.table(table)
+    except Exception:  # no such table yet
+        location, current = None, None
+    same_lake = location is not None and location.removeprefix("file:").startswith(
+        roots.tables.removeprefix("file:"))
+    if same_lake and current is not None and current.schema == zone.select(*current.columns).schema \
+            and set(current.columns) == set(zone.columns):
+        if changed_days:
+            C.replace_days(spark, table, zone.where(F.col("ds").isin(changed_days)).select(*current.columns))
+        return
+    C.publish(spark, zone, table, roots.tables)
 
 
 class RejectedResponses(RuntimeError):
@@ -138,12 +167,12 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
     effective = R.latest_with_rows(staged)
     if schema is None:
         schema = I.joint_schema(effective)
-    convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
+    changed = convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
     R.run_summary(staged).write.mode("overwrite").parquet(f"{roots.reports}/run_summary")
     R.empty_day_report(staged).write.mode("overwrite").parquet(f"{roots.reports}/empty_days")
     if not zones.zone_exists(spark, roots.parquet):
         raise C.NothingToPublish("no day has rows to publish: every landed response is empty")
-    C.publish(spark, zones.read_columnar(spark, roots.parquet), table, roots.tables)
+    publish_zone(spark, roots, table, changed)
     return spark.table(table)
 
 

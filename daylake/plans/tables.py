@@ -107,15 +107,15 @@ _CHANGE_SCHEMA = T.StructType([
 
 def landed_changes(responses: DataFrame) -> DataFrame:
     """Entry changes from each owner-day's latest non-empty landed array of objects."""
-    latest = R._latest(R.classify_responses(responses).where(F.col("verdict") == J.OK), R.OWNER_DAY)
-    latest = latest.where(F.col("elements") > 0)
-    idv = F.call_function("try_variant_get", F.col("v"), F.lit("$.id"))
-    el = latest.select("response_id", "fetched_at", "body",
-                       F.posexplode(J.element_variants("body")).alias("pos", "v"))
-    el = el.where(F.call_function("schema_of_variant", idv) == "STRING")
-    e = F.from_json(F.to_json(F.col("v")), _CHANGE_SCHEMA)
+    latest = R.latest_with_rows(R.classify_responses(responses))
+    # Parse the typed fields once with from_json; the element's variant only says whether id is a string.
+    id_is_text = F.transform(J.element_variants("body"), lambda v: F.call_function(
+        "schema_of_variant", F.call_function("try_variant_get", v, F.lit("$.id"))) == "STRING")
+    parsed = F.from_json("body", T.ArrayType(_CHANGE_SCHEMA))
+    el = latest.select("response_id", "fetched_at", F.posexplode(F.arrays_zip(
+        parsed.alias("e"), id_is_text.alias("ok"))).alias("pos", "z"))
+    el = el.where(F.col("z.ok")).select("response_id", "fetched_at", "pos", F.col("z.e").alias("e"))
     return el.select(
-        F.col("v").alias("_v"), e.alias("e"), "response_id", "pos", "fetched_at").select(
         F.col("e.id").alias("entry_id"), F.col("e.workspaceId").alias("workspace_id"),
         F.col("e.userId").alias("user_id"), F.col("e.projectId").alias("project_id"),
         F.col("e.description").alias("description"), F.col("e.billable").alias("billable"),
@@ -158,7 +158,8 @@ def merge_landed_into_silver(spark: SparkSession, d: str, name: str | None = Non
                            F.lit("bronze").alias("source"), F.lit(None).cast("bigint").alias("_response_id"),
                            F.lit(None).cast("int").alias("_position"))
     before.withColumn("_bucket", _bucket()).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
-    changes = landed_changes(read_table(spark, d, API_RESPONSES))
+    ensure_checkpoint_dir(spark)
+    changes = landed_changes(read_table(spark, d, API_RESPONSES)).checkpoint()
     merge_into_silver(spark, folder, changes)
     merge_into_silver(spark, folder, changes)
     name = name or f"silver_{uuid.uuid4().hex[:8]}.time_entries"
