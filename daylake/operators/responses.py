@@ -1,8 +1,10 @@
 """Operators over recorded REST responses: validation, landing choice and run reports.
 
 A response is one GET of one owner's entries for one UTC day window. Repeated recordings of the same
-response (same response_id) count once. Choosing the latest response per owner-day ranks within
-(workspace_id, user_id, ds), groups of a few rows, so the shuffle has no hot key.
+response (same response_id) count once. Classification is per row and needs no shuffle; repeats are
+dropped late and cheaply: ranking the latest response per owner-day keeps one of identical rows anyway,
+and reports deduplicate narrow projections without the bodies. Owner-day groups hold a few rows, so
+those shuffles have no hot key.
 """
 
 from __future__ import annotations
@@ -20,27 +22,32 @@ OWNER_DAY = ["workspace_id", "user_id", "ds"]
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id: repeated recordings of a response are identical rows and count once.
 
-    Whole-row distinct is a hash aggregate with map-side combining, so bodies are never sorted.
+    Whole-row distinct is a hash aggregate with map-side combining, so rows are never sorted; callers
+    project away the columns they do not need first.
     """
     return responses.distinct()
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses with verdict, elements and body_bytes (see ``daylake.functions.json``)."""
-    return J.classify_frame(distinct_responses(responses))
+    """Every recorded row with verdict, elements and body_bytes (see ``daylake.functions.json``).
+
+    Repeated recordings stay; consumers below drop them.
+    """
+    return J.classify_frame(responses)
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     v = classify_responses(responses)
-    return v.select("response_id", "workspace_id", "user_id", "ds", "status", "verdict", "elements",
-                    "body_bytes", F.when(F.col("verdict") == J.HTTP_ERROR, F.col("body")).alias("message"))
+    return distinct_responses(v.select(
+        "response_id", "workspace_id", "user_id", "ds", "status", "verdict", "elements", "body_bytes",
+        F.when(F.col("verdict") == J.HTTP_ERROR, F.col("body")).alias("message")))
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
     """Responses that cannot become entry rows, with the first rule they break as the reason."""
-    return classified.where(F.col("verdict") != J.OK).select(
+    return distinct_responses(classified.where(F.col("verdict") != J.OK).select(
         "response_id", "workspace_id", "user_id", "ds", "fetched_at", "status",
-        F.col("verdict").alias("reason"), "body")
+        F.col("verdict").alias("reason"), "body"))
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,13 +70,13 @@ def latest_with_rows(classified: DataFrame) -> DataFrame:
 def full_page_flags(classified: DataFrame) -> DataFrame:
     land = classified.where(J.landable("verdict"))
     full = F.when(F.col("page_size").isNotNull(), F.col("elements") >= F.col("page_size"))
-    return land.select("response_id", "workspace_id", "user_id", "ds", "page_size", "elements",
-                       full.alias("page_full"))
+    return distinct_responses(land.select("response_id", "workspace_id", "user_id", "ds", "page_size", "elements",
+                                          full.alias("page_full")))
 
 
 def decode_response_bodies(classified: DataFrame) -> DataFrame:
     """One row per element of every landable body, each element re-written as compact JSON."""
-    land = classified.where(J.landable("verdict"))
+    land = distinct_responses(classified.where(J.landable("verdict")).select("response_id", "body"))
     el = land.select("response_id", F.posexplode(J.element_variants("body")).alias("position", "v"))
     idv = F.call_function("try_variant_get", F.col("v"), F.lit("$.id"))
     is_str = F.call_function("schema_of_variant", idv) == "STRING"
@@ -84,7 +91,7 @@ def run_summary(classified: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "response_id")
     good = (F.col("verdict") == J.OK) & (F.col("elements") > 0)
     agg = classified.groupBy(*OWNER_DAY).agg(
-        F.count("*").alias("responses"),
+        F.count_distinct("response_id").alias("responses"),
         F.max_by("verdict", order).alias("last_verdict"),
         F.max_by(F.when(good, F.struct("response_id", "elements", "page_size")), F.when(good, order)).alias("p"))
     rows = F.coalesce(F.col("p.elements"), F.lit(0))
@@ -109,11 +116,12 @@ def empty_day_report(classified: DataFrame) -> DataFrame:
 
 
 def fetch_error_summary(responses: DataFrame) -> DataFrame:
-    d = distinct_responses(responses)
+    d = distinct_responses(responses.select("response_id", "ds", "status", "workspace_id", "user_id",
+                                            "fetched_at", (F.octet_length("body") == 0).alias("empty")))
     return d.groupBy("ds", "status").agg(
         F.count("*").alias("responses"),
         F.count_distinct(F.struct("workspace_id", "user_id")).alias("owners"),
-        F.sum(F.when(F.octet_length("body") == 0, 1).otherwise(0)).cast("bigint").alias("empty_bodies"),
+        F.sum(F.when(F.col("empty"), 1).otherwise(0)).cast("bigint").alias("empty_bodies"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
 
 
