@@ -4,7 +4,7 @@ WITH cur AS (SELECT * FROM time_entries QUALIFY row_number() OVER (PARTITION BY
   CASE WHEN end_at IS NULL THEN 'running' END,
   CASE WHEN end_at IS NOT NULL AND e IS NULL THEN 'bad_end' END,
   CASE WHEN e < s THEN 'end_before_start' END,
-  CASE WHEN ((epoch_us(e) - epoch_us(s)) // 1000000) > 86400 THEN 'over_24h' END,
+  CASE WHEN epoch_us(e) - epoch_us(s) > 86400000000 THEN 'over_24h' END,
   CASE WHEN CASE WHEN regexp_matches(duration, '^PT(\d+H)?(\d+M)?(\d+S)?$') AND duration <> 'PT' THEN
       coalesce(TRY_CAST(regexp_extract(duration, '(\d+)H', 1) AS BIGINT), 0) * 3600
     + coalesce(TRY_CAST(regexp_extract(duration, '(\d+)M', 1) AS BIGINT), 0) * 60
