@@ -167,3 +167,15 @@ def test_day_filter_prunes_partitions(spark, scratch):
     plan = spark.table("edge_prune.t").where("ds = DATE'2024-03-02'").select("v")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ds" in plan and "ReadSchema: struct<v:int>" in plan
+
+
+def test_days_one_by_one_equal_one_backfill(spark, scratch, data_root):
+    responses = spark.read.parquet(f"{data_root}/sf0.001/api_responses.parquet")
+    days = sorted(str(r["ds"]) for r in responses.select("ds").distinct().collect())[:6]
+    first, last = days[0], days[-1]
+    whole = P.backfill(spark, responses, f"{scratch}/whole", first, last, table="edge_seq.whole",
+                       schema=P.ENTRY_SCHEMA)
+    for day in days:
+        stepwise = P.backfill(spark, responses, f"{scratch}/steps", day, day, table="edge_seq.steps",
+                              schema=P.ENTRY_SCHEMA)
+    assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, whole.collect()))
