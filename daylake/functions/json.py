@@ -19,7 +19,6 @@ NOT_JSON = "not_json"
 NOT_ARRAY = "not_array"
 NOT_OBJECTS = "not_objects"
 OK = "ok"
-VERDICTS = (HTTP_ERROR, EMPTY_BODY, NOT_JSON, NOT_ARRAY, NOT_OBJECTS, OK)
 
 
 def _col(c: Column | str) -> Column:

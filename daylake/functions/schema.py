@@ -213,11 +213,6 @@ def has_mixed(t: JType) -> bool:
     return False
 
 
-def top_level_fields(t: JType) -> dict[str, JType]:
-    """Top-level fields of an element type (empty for non-objects)."""
-    return dict(t.fields) if t.kind == "struct" else {}
-
-
 def element_struct(t: JType) -> T.StructType:
     """The Spark struct for array elements; an element type without fields gives an empty struct."""
     st = t.to_spark() if t.kind == "struct" else None

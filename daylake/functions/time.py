@@ -19,7 +19,6 @@ ISO_DURATION_PATTERN = r"^PT(\d+H)?(\d+M)?(\d+S)?$"
 WINDOW_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 DAY_KEY_FORMAT = "yyyy-MM-dd"
 
-MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -74,11 +73,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def day_start(day: Column | str) -> Column:
-    """A DATE at 00:00 as TIMESTAMP_NTZ."""
-    return _col(day).cast("timestamp_ntz")
-
-
 def window_text(day: Column | str) -> Column:
     """A DATE formatted as the request bound text ``yyyy-MM-ddT00:00:00Z``."""
     return F.date_format(_col(day), WINDOW_TEXT_FORMAT)

@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 
 from daylake.functions.time import utc_instant
 
-ENTRY_COLUMNS = [
-    "entry_id", "workspace_id", "user_id", "project_id", "task_id", "description", "billable",
-    "start_at", "end_at", "duration", "tag_ids", "hourly_rate", "is_locked", "entry_type",
-    "custom_fields", "ds", "landed_at",
-]
-
-
 def current_entries(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per entry_id: its latest landing. Only ``columns`` (plus the key) are carried."""
     cols = list(dict.fromkeys(["entry_id"] + (columns or [c for c in entries.columns])))

@@ -21,7 +21,7 @@ from daylake.functions.time import check_range
 from daylake.operators import ingest as I
 from daylake.operators import responses as R
 from daylake.plans import catalog as C
-from daylake.session import fresh_root
+from daylake.session import ensure_checkpoint_dir, fresh_root
 from daylake.sources import zones
 from daylake.sources.tables import API_RESPONSES, TIME_ENTRIES, read_table
 
@@ -164,7 +164,10 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
         if bad is not None:
             raise RejectedResponses(f"response {bad['response_id']} rejected ({bad['reason']}): {bad['body'][:500]}")
     I.land_raw(spark, R.latest_landable(staged), roots.raw)
-    effective = R.latest_with_rows(staged)
+    # The rows that stay published: one shuffle of the bodies, written once because schema inference,
+    # chunking, conversion and the commit log all read it.
+    ensure_checkpoint_dir(spark)
+    effective = R.latest_with_rows(staged).checkpoint(eager=True)
     if schema is None:
         schema = I.joint_schema(effective)
     changed = convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
@@ -188,10 +191,6 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.classify_responses(_responses(spark, tables_dir))
 
 
-BACKFILL_COLUMNS = ["billable", "customFieldValues", "description", "hourlyRate", "id", "isLocked", "kioskId",
-                    "projectId", "tagIds", "taskId", "timeInterval", "type", "userId", "workspaceId", "ds"]
-
-
 def backfill_time_entries(spark: SparkSession, tables_dir: str, first: str | None = None,
                           last: str | None = None, base: str | None = None) -> DataFrame:
     """Full backfill of the recorded responses into raw, Parquet and the bronze table."""

@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from daylake.functions.time import hours_between, utc_day, utc_instant
 from daylake.session import ship_package
 
-VERSION_INPUT = ["entry_id", "user_id", "landed_at", "ds", "day", "hours", "counted"]
 DELTA_SCHEMA = "user_id string, day date, entries bigint, hours double"
 VERSION_STATE = "landed_at timestamp_ntz, ds date, user_id string, day date, hours double, counted bigint"
 

@@ -26,9 +26,6 @@ STREAM_ENTRY = T.StructType([
     T.StructField("timeInterval", T.StructType([T.StructField("start", T.StringType())])),
 ])
 
-PUBLISHED = ["entry_id", "user_id", "workspace_id", "description", "start_at", "ds", "response_id"]
-
-
 def _published_rows(good: DataFrame) -> DataFrame:
     el = good.select("workspace_id", "user_id", "ds", "response_id", "fetched_at",
                      F.explode(F.from_json("body", T.ArrayType(STREAM_ENTRY))).alias("e"))

@@ -179,3 +179,18 @@ def test_days_one_by_one_equal_one_backfill(spark, scratch, data_root):
         stepwise = P.backfill(spark, responses, f"{scratch}/steps", day, day, table="edge_seq.steps",
                               schema=P.ENTRY_SCHEMA)
     assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_catalog_helpers_and_raw_scan(spark, scratch):
+    rows = _resp(spark, [(1, "u1", "2024-03-01", 0, 200, _arr(_entry("a"), _entry("b"))),
+                         (2, "u1", "2024-03-02", 0, 200, _arr(_entry("c", extra=1)))])
+    P.backfill(spark, rows, scratch, table="edge_cat.time_entries")
+    assert "edge_cat" in [r[0] for r in C.list_namespaces(spark).collect()]
+    info = {r["info_name"] for r in C.describe_namespace(spark, "edge_cat").collect()}
+    assert "Namespace Name" in info
+    tables = [(r["namespace"], r["table_name"], r["is_temporary"]) for r in C.list_tables(spark, "edge_cat").collect()]
+    assert tables == [("edge_cat", "time_entries", False)]
+    one_day = zones.scan_raw_entries(spark, f"{scratch}/raw/time_entries", days=[dt.date(2024, 3, 1)])
+    assert sorted(r["id"] for r in one_day.collect()) == ["a", "b"] and "extra" not in one_day.columns
+    all_days = zones.scan_raw_entries(spark, f"{scratch}/raw/time_entries")
+    assert sorted(r["id"] for r in all_days.collect()) == ["a", "b", "c"] and "extra" in all_days.columns
