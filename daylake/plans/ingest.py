@@ -11,7 +11,7 @@ the same state as an uninterrupted one. The table is only republished after ever
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,20 @@ from daylake.sources.tables import API_RESPONSES, TIME_ENTRIES, read_table
 BRONZE_TABLE = "bronze.time_entries"
 
 
+def _run_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 @dataclass(frozen=True)
 class Roots:
-    """Folders of one lake: raw and Parquet zones, validated responses, reports and table storage."""
+    """Folders of one lake: raw and Parquet zones, table storage, and per-run staging and reports.
+
+    Staging, quarantine and reports are written under ``run=<id>`` folders, so a run never replaces
+    what an earlier run left there; reading the parent folder gives every run with a ``run`` column.
+    """
 
     base: str
+    run: str = field(default_factory=_run_id)
 
     @property
     def raw(self) -> str:
@@ -44,19 +53,18 @@ class Roots:
 
     @property
     def validated(self) -> str:
-        return f"{self.base}/validated/responses"
+        return f"{self.base}/validated/responses/run={self.run}"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.base}/quarantine/responses"
+        return f"{self.base}/quarantine/responses/run={self.run}"
 
     @property
     def commits(self) -> str:
         return f"{self.base}/_commits/time_entries"
 
-    @property
-    def reports(self) -> str:
-        return f"{self.base}/reports"
+    def report(self, name: str) -> str:
+        return f"{self.base}/reports/{name}/run={self.run}"
 
     @property
     def tables(self) -> str:
@@ -81,9 +89,9 @@ def validate_and_stage(spark: SparkSession, responses: DataFrame, roots: Roots)
     and a lost executor never sends the job back to the source.
     """
     classified = R.classify_responses(responses)
-    classified.write.mode("overwrite").parquet(roots.validated)
+    classified.write.mode("errorifexists").parquet(roots.validated)
     staged = spark.read.parquet(roots.validated)
-    R.quarantined(staged).write.mode("overwrite").parquet(roots.quarantine)
+    R.quarantined(staged).write.mode("errorifexists").parquet(roots.quarantine)
     return staged
 
 
@@ -152,8 +160,9 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
              fail_on_rejected: bool = False) -> DataFrame:
     """Ingest recorded responses for an inclusive day range and publish the bronze table.
 
-    Returns the published table. Reports: quarantined responses, the run summary per owner-day and
-    owner-days whose latest landing is empty while older rows stay published, under ``<base>/reports``.
+    Returns the published table. Reports, each under a ``run=<id>`` folder: quarantined responses
+    (``<base>/quarantine``), the run summary per owner-day and owner-days whose latest landing is empty
+    while older rows stay published (``<base>/reports``).
     With ``fail_on_rejected`` the run stops before landing anything when a response is rejected, and
     the error carries the first rejected body.
     """
@@ -171,8 +180,8 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
     if schema is None:
         schema = I.joint_schema(effective)
     changed = convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
-    R.run_summary(staged).write.mode("overwrite").parquet(f"{roots.reports}/run_summary")
-    R.empty_day_report(staged).write.mode("overwrite").parquet(f"{roots.reports}/empty_days")
+    R.run_summary(staged).write.mode("errorifexists").parquet(roots.report("run_summary"))
+    R.empty_day_report(staged).write.mode("errorifexists").parquet(roots.report("empty_days"))
     if not zones.zone_exists(spark, roots.parquet):
         raise C.NothingToPublish("no day has rows to publish: every landed response is empty")
     publish_zone(spark, roots, table, changed)
@@ -337,8 +346,8 @@ def decode_response_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per owner-day outcome of a run, written next to the run's output and returned."""
     roots = Roots(base or fresh_root(spark, "summary"))
-    R.run_summary(_classified(spark, tables_dir)).write.mode("overwrite").parquet(f"{roots.reports}/run_summary")
-    return spark.read.parquet(f"{roots.reports}/run_summary")
+    R.run_summary(_classified(spark, tables_dir)).write.mode("errorifexists").parquet(roots.report("run_summary"))
+    return spark.read.parquet(roots.report("run_summary"))
 
 
 def empty_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Both keep per-entry state in the stream's checkpoint with ``applyInPandasWithState``, keyed by entry id
 (ids are spread evenly, so state and work are balanced). Daily hours are maintained as signed deltas:
 when a newer version of an entry arrives, the state emits its old contribution with a minus sign and the
-new one with a plus sign. Each micro-batch's deltas are written to a folder named after the batch id, so
-a replayed batch overwrites itself, and the current totals are the sums of all deltas per user and day.
+new one with a plus sign. The deltas go to a file sink that commits each micro-batch once, and the
+current totals are the sums of all deltas per user and day.
 """
 
 from __future__ import annotations
@@ -56,11 +56,10 @@ def start_daily_hours(spark: SparkSession, source: DataFrame, base: str, checkpo
     deltas = version_rows(source).groupBy("entry_id").applyInPandasWithState(
         _deltas, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        agg = df.groupBy("user_id", "day").agg(F.sum("entries").alias("entries"), F.sum("hours").alias("hours"))
-        agg.write.mode("overwrite").parquet(f"{base}/deltas/batch={batch_id}")
-
-    return (deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    # The file sink commits each micro-batch once through its own log, so a replayed batch is not
+    # written twice and readers never see a partial batch.
+    return (deltas.writeStream.format("parquet").option("path", f"{base}/deltas")
+            .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())
 
 

@@ -41,7 +41,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     """Validate, quarantine, land and publish one micro-batch of responses."""
     classified = R.classify_responses(batch).persist()
     try:
-        R.quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
+        folder = f"{base}/quarantine/batch={batch_id}"
+        if not zones.zone_exists(spark, f"{folder}/_SUCCESS"):
+            # A replayed batch rewrites only what its own earlier attempt left unfinished.
+            R.quarantined(classified).write.mode("overwrite").parquet(folder)
         landed = R.latest_landable(classified)
         if not landed.isEmpty():
             I.land_raw(spark, landed, f"{base}/raw")

@@ -58,7 +58,8 @@ def test_land_convert_and_rerun(spark, scratch):
     assert _ids(out) == [("a", day1), ("b", day2), ("c", day2), ("d", day1)]
     raw = zones.read_raw(spark, roots.raw)
     assert raw.count() == 3 and all("\n" not in r["body"] for r in raw.collect())
-    quarantined = {r["response_id"]: r["reason"] for r in spark.read.parquet(roots.quarantine).collect()}
+    quarantined = {r["response_id"]: r["reason"]
+                   for r in spark.read.parquet(f"{scratch}/quarantine/responses").collect()}
     assert quarantined == {3: "http_error", 5: "empty_body"}
 
     # Day 2 fetched again with other rows replaces day 2 only; u2's day 1 stays; running twice is stable.
