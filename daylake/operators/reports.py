@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daylake.functions.text import tag_key, with_description_key
 from daylake.functions.time import hours_between, utc_day
 from daylake.operators.current import current_entries, timed_current
+from daylake.operators.joins import join_dimension
 
 
 def entry_hours(start="start", end="end"):
@@ -63,7 +64,7 @@ def project_hours_summary(entries: DataFrame, projects: DataFrame) -> DataFrame:
              _sum0("h").alias("hours"), _sum0(F.when(F.col("billable"), F.col("h"))).alias("billable_hours"))
     )
     names = projects.select("project_id", "project_name")
-    return agg.join(names, "project_id", "left").select(
+    return join_dimension(agg, names, "project_id").select(
         "project_id", "project_name", "entries", "users", "hours", "billable_hours")
 
 
@@ -72,7 +73,7 @@ def billable_amounts(entries: DataFrame, projects: DataFrame) -> DataFrame:
     cur = cur.where(F.col("billable") & F.col("start").isNotNull() & F.col("end").isNotNull()
                     & (F.col("end") >= F.col("start")))
     prates = projects.select("project_id", F.col("hourly_rate").alias("project_rate"))
-    j = cur.join(prates, "project_id", "left")
+    j = join_dimension(cur, prates, "project_id")
     rate = F.coalesce(F.col("hourly_rate"), F.col("project_rate"))
     h = hours_between("start", "end")
     return (
@@ -91,7 +92,7 @@ def tag_hours(entries: DataFrame, tags: DataFrame) -> DataFrame:
     tagged = cur.select("entry_id", "h", F.explode(F.array_distinct("tag_ids")).alias("tag_id"))
     t = tags.select("tag_id", "workspace_id", tag_key("tag_name").alias("tag"))
     per_entry = (
-        tagged.join(t, "tag_id")
+        join_dimension(tagged, t, "tag_id", "inner")
         .groupBy("workspace_id", "tag", "entry_id").agg(F.first("h").alias("h"))
     )
     return per_entry.groupBy("workspace_id", "tag").agg(
