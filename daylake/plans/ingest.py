@@ -307,8 +307,8 @@ def reconvert_range_merged_schema(spark: SparkSession, tables_dir: str, first: s
                                   last: str = "2025-04-29", base: str | None = None) -> DataFrame:
     out = reconvert_range(spark, _responses(spark, tables_dir), base or fresh_root(spark, "reconvert"),
                           first, last)
-    lead = ["id", "userId", "tagIds", "hourlyRate", "kioskId", "timeInterval", "ds"]
-    return out.select(*[c for c in lead if c in out.columns], *[c for c in out.columns if c not in lead])
+    # The drifting fields and the keys; ``reconvert_range`` returns every field.
+    return out.select("id", "userId", "tagIds", "hourlyRate", "kioskId", "timeInterval", "ds")
 
 
 def schema_drift(classified: DataFrame) -> DataFrame:
