@@ -26,13 +26,15 @@ class ConversionError(RuntimeError):
     """Raised when landed bodies cannot be read with the schema in force; names the days."""
 
 
-def element_types(bodies: DataFrame, group: str = "ds") -> dict:
+def element_types(bodies: DataFrame, group: str = "ds", keep_empty: bool = False) -> dict:
     """Per value of ``group``: the joint element type of all bodies in that group.
 
     ``bodies`` must hold bodies that are JSON arrays of objects. Groups whose elements mix types that
-    one VARIANT shape cannot describe are refined from their distinct element shapes.
+    one VARIANT shape cannot describe are refined from their distinct element shapes. With
+    ``keep_empty`` groups whose bodies are all empty arrays appear too, with the null type.
     """
-    el = bodies.select(group, F.explode(J.element_variants("body")).alias("v"))
+    explode = F.explode_outer if keep_empty else F.explode
+    el = bodies.select(group, explode(J.element_variants("body")).alias("v"))
     rows = el.groupBy(group).agg(F.call_function("schema_of_variant_agg", F.col("v")).alias("t")).collect()
     out = {r[group]: parse_variant_type(r["t"]) for r in rows}
     mixed = [g for g, t in out.items() if has_mixed(t)]

@@ -315,10 +315,11 @@ def schema_drift(classified: DataFrame) -> DataFrame:
     """Per day and top-level field: the day's inferred type against the joint type over all days."""
     spark = classified.sparkSession
     chosen = R._latest(classified.where(F.col("verdict") == R.J.OK), R.OWNER_DAY)
-    per_day = I.element_types(chosen.where(F.col("elements") > 0))
+    # One aggregation gives every chosen day, with the null type for days whose bodies are all empty.
+    per_day = I.element_types(chosen, keep_empty=True)
     joint = I.merge_all(per_day.values())
     fields = dict(joint.fields) if joint.kind == "struct" else {}
-    days = [r["ds"] for r in chosen.select("ds").distinct().collect()]
+    days = list(per_day)
     rows = []
     for d in days:
         t = per_day.get(d)
