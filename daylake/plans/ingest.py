@@ -135,11 +135,13 @@ def publish_zone(spark: SparkSession, roots: Roots, table: str, changed_days: li
     columns or types, or a table stored elsewhere) the whole zone is published as a new version.
     """
     zone = zones.read_columnar(spark, roots.parquet)
-    try:
-        location = C.table_location(spark, table)
-        current = spark.table(table)
-    except Exception:  # no such table yet
-        location, current = None, None
+    location, current = None, None
+    if spark.catalog.tableExists(table):
+        try:
+            location = C.table_location(spark, table)
+            current = spark.table(table)
+        except LookupError:  # a table published some other way: replace it as a whole
+            location = None
     same_lake = location is not None and location.removeprefix("file:").startswith(
         roots.tables.removeprefix("file:"))
     if same_lake and current is not None and current.schema == zone.select(*current.columns).schema \

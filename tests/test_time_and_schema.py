@@ -18,6 +18,7 @@ def test_instants_and_days_ignore_session_zone(spark, zone):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
+        # Made-up times: a US daylight-saving gap, a fraction of a second, a leap day and unreadable text.
         rows = [("2024-03-10T00:00:00Z", "2024-03-10T02:30:00Z"), ("2024-03-09T23:59:59.000Z", "2024-03-11T00:00:00Z"),
                 ("2024-02-29T12:00:00Z", None), ("garbage", "2024-02-30T00:00:00Z"), ("", "2024-03-10T00:00:00")]
         out = _eval(spark, [
