@@ -63,6 +63,10 @@ class Roots:
     def commits(self) -> str:
         return f"{self.base}/_commits/time_entries"
 
+    @property
+    def published(self) -> str:
+        return f"{self.base}/_published/time_entries"
+
     def report(self, name: str) -> str:
         return f"{self.base}/reports/{name}/run={self.run}"
 
@@ -102,14 +106,13 @@ def _committed(spark: SparkSession, roots: Roots) -> DataFrame | None:
 
 
 def convert_chunks(spark: SparkSession, effective: DataFrame, roots: Roots, schema: T.StructType,
-                   chunk_days: int | None, stop_after_chunks: int | None = None) -> list:
+                   chunk_days: int | None, stop_after_chunks: int | None = None) -> None:
     """Convert owner-days in chunks of days, committing each chunk's owner-days after its write.
 
-    Returns the days that received new rows in this run.
+    Each commit is tagged with a batch id; publishing later records which batches it covered.
     """
     days = [r["ds"] for r in effective.select("ds").distinct().orderBy("ds").collect()]
     size = chunk_days or max(len(days), 1)
-    changed: list = []
     for i in range(0, len(days), size):
         chunk = effective.where(F.col("ds").isin(days[i:i + size]))
         done = _committed(spark, roots)
@@ -118,22 +121,33 @@ def convert_chunks(spark: SparkSession, effective: DataFrame, roots: Roots, sche
         if chunk.isEmpty():
             continue
         I.convert(spark, chunk, roots.parquet, schema)
-        changed.extend(r["ds"] for r in chunk.select("ds").distinct().collect())
         if stop_after_chunks is not None and i // size >= stop_after_chunks:
             # Written but not committed: exactly what a crash between write and commit leaves behind.
             raise BackfillStopped(f"stopped after writing chunk {i // size} without committing it")
-        (chunk.select(*R.OWNER_DAY, "response_id").write.mode("append")
-         .parquet(f"{roots.commits}"))
-    return sorted(changed)
+        (chunk.select(*R.OWNER_DAY, "response_id", F.lit(f"{roots.run}-{i // size:05d}").alias("batch"))
+         .write.mode("append").parquet(roots.commits))
+
+
+def _unpublished(spark: SparkSession, roots: Roots) -> tuple[list, list]:
+    """Commit batches not yet covered by a publish, and the days they touched."""
+    if not zones.zone_exists(spark, roots.commits):
+        return [], []
+    commits = spark.read.parquet(roots.commits)
+    if zones.zone_exists(spark, roots.published):
+        commits = commits.join(spark.read.parquet(roots.published), "batch", "left_anti")
+    rows = commits.groupBy("batch").agg(F.collect_set("ds").alias("days")).collect()
+    return [r["batch"] for r in rows], sorted({d for r in rows for d in r["days"]})
 
 
-def publish_zone(spark: SparkSession, roots: Roots, table: str, changed_days: list) -> None:
-    """Publish the Parquet zone as ``table``.
+def publish_zone(spark: SparkSession, roots: Roots, table: str) -> None:
+    """Publish the Parquet zone as ``table`` and record which commit batches the publish covered.
 
-    When the table already holds this lake's rows with the same columns, only the changed days are
-    rewritten in place, so a daily run costs one day, not the whole history. Otherwise (first run, new
+    When the table already holds this lake's rows with the same columns, only the days of unpublished
+    batches are rewritten in place, so a daily run costs its days, not the whole history, and a run
+    resumed after a stop still publishes what the stopped run committed. Otherwise (first run, new
     columns or types, or a table stored elsewhere) the whole zone is published as a new version.
     """
+    batches, days = _unpublished(spark, roots)
     zone = zones.read_columnar(spark, roots.parquet)
     location, current = None, None
     if spark.catalog.tableExists(table):
@@ -146,10 +160,12 @@ def publish_zone(spark: SparkSession, roots: Roots, table: str, changed_days: li
         roots.tables.removeprefix("file:"))
     if same_lake and current is not None and current.schema == zone.select(*current.columns).schema \
             and set(current.columns) == set(zone.columns):
-        if changed_days:
-            C.replace_days(spark, table, zone.where(F.col("ds").isin(changed_days)).select(*current.columns))
-        return
-    C.publish(spark, zone, table, roots.tables)
+        if days:
+            C.replace_days(spark, table, zone.where(F.col("ds").isin(days)).select(*current.columns))
+    else:
+        C.publish(spark, zone, table, roots.tables)
+    if batches:
+        spark.createDataFrame([(b,) for b in batches], "batch string").write.mode("append").parquet(roots.published)
 
 
 class RejectedResponses(RuntimeError):
@@ -181,12 +197,12 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
     effective = R.latest_with_rows(staged).checkpoint(eager=True)
     if schema is None:
         schema = I.joint_schema(effective)
-    changed = convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
+    convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
     R.run_summary(staged).write.mode("errorifexists").parquet(roots.report("run_summary"))
     R.empty_day_report(staged).write.mode("errorifexists").parquet(roots.report("empty_days"))
     if not zones.zone_exists(spark, roots.parquet):
         raise C.NothingToPublish("no day has rows to publish: every landed response is empty")
-    publish_zone(spark, roots, table, changed)
+    publish_zone(spark, roots, table)
     return spark.table(table)
 
 

@@ -195,3 +195,18 @@ def test_catalog_helpers_and_raw_scan(spark, scratch):
     assert sorted(r["id"] for r in one_day.collect()) == ["a", "b"] and "extra" not in one_day.columns
     all_days = zones.scan_raw_entries(spark, f"{scratch}/raw/time_entries")
     assert sorted(r["id"] for r in all_days.collect()) == ["a", "b", "c"] and "extra" in all_days.columns
+
+
+def test_resume_after_stop_reaches_an_existing_table(spark, scratch):
+    days = [f"2024-03-{d:02d}" for d in range(1, 7)]
+    first = _resp(spark, [(i + 1, "u1", d, 0, 200, _arr(_entry(f"e{i}"))) for i, d in enumerate(days)])
+    P.backfill(spark, first, f"{scratch}/lake", table="edge_seven.t", chunk_days=2)
+    # New versions of every day arrive; the run commits its first chunk, stops in the second, resumes.
+    later = first.unionByName(_resp(spark, [(50 + i, "u1", d, 30, 200, _arr(_entry(f"n{i}")))
+                                            for i, d in enumerate(days)]))
+    with pytest.raises(P.BackfillStopped):
+        P.backfill(spark, later, f"{scratch}/lake", table="edge_seven.t", chunk_days=2, stop_after_chunks=1)
+    resumed = P.backfill(spark, later, f"{scratch}/lake", table="edge_seven.t", chunk_days=2)
+    fresh = P.backfill(spark, later, f"{scratch}/fresh", table="edge_seven.fresh", chunk_days=2)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+    assert sorted(r["id"] for r in resumed.collect()) == [f"n{i}" for i in range(6)]
