@@ -210,3 +210,12 @@ def test_resume_after_stop_reaches_an_existing_table(spark, scratch):
     fresh = P.backfill(spark, later, f"{scratch}/fresh", table="edge_seven.fresh", chunk_days=2)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
     assert sorted(r["id"] for r in resumed.collect()) == [f"n{i}" for i in range(6)]
+
+
+def test_strict_run_lands_nothing_when_a_response_is_rejected(spark, scratch):
+    rows = _resp(spark, [(1, "u1", "2024-03-01", 0, 200, _arr(_entry("a"))),
+                         (2, "u1", "2024-03-02", 0, 500, "upstream timeout")])
+    with pytest.raises(P.RejectedResponses, match="upstream timeout"):
+        P.backfill(spark, rows, scratch, table="edge_strict.t", fail_on_rejected=True)
+    assert not zones.zone_exists(spark, f"{scratch}/raw/time_entries")
+    assert not spark.catalog.tableExists("edge_strict.t")
