@@ -10,7 +10,8 @@ fails and names the field.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import types as T
 
@@ -42,6 +43,19 @@ class JType:
         return T.StringType() if t is None else t
 
 
+def dump_type(t: JType) -> str:
+    """The type as JSON text, which unlike a Spark type still tells a field that was always null."""
+    return json.dumps(asdict(t))
+
+
+def load_type(text: str) -> JType:
+    """The type that ``dump_type`` wrote."""
+    def build(d: dict) -> JType:
+        return JType(d["kind"], tuple((n, build(t)) for n, t in d["fields"]), d["element"] and build(d["element"]),
+                     d["precision"], d["scale"])
+    return build(json.loads(text))
+
+
 _NULL = JType("null")
 _MIXED = JType("mixed")
 _SCALARS = {"BOOLEAN": "boolean", "STRING": "string", "DOUBLE": "double", "FLOAT": "double",

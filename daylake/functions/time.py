@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 # ISO-8601 duration limited to hours, minutes and seconds, at least one part present.
 ISO_DURATION_PATTERN = r"^PT(\d+H)?(\d+M)?(\d+S)?$"
-# Request bounds and window text: the 'Z' is a literal, no zone conversion happens.
-WINDOW_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-DAY_KEY_FORMAT = "yyyy-MM-dd"
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -75,12 +72,12 @@ def utc_day(ts: Column | str) -> Column:
 
 def window_text(day: Column | str) -> Column:
     """A DATE formatted as the request bound text ``yyyy-MM-ddT00:00:00Z``."""
-    return F.date_format(_col(day), WINDOW_TEXT_FORMAT)
+    return F.concat(_col(day).cast("date").cast("string"), F.lit("T00:00:00Z"))
 
 
 def day_key(day: Column | str) -> Column:
     """A DATE formatted as the ``yyyy-MM-dd`` key used in paths."""
-    return F.date_format(_col(day), DAY_KEY_FORMAT)
+    return _col(day).cast("date").cast("string")
 
 
 def iso_duration_seconds(text: Column | str) -> Column:

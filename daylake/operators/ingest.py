@@ -34,7 +34,10 @@ def element_types(bodies: DataFrame, group: str = "ds", keep_empty: bool = False
     ``keep_empty`` groups whose bodies are all empty arrays appear too, with the null type.
     """
     explode = F.explode_outer if keep_empty else F.explode
-    el = bodies.select(group, explode(J.element_variants("body")).alias("v"))
+    # A VARIANT keeps 12.0 as the whole number 12; JSON inference reads any fraction as double. Inside text
+    # the replacement changes no type.
+    fractions = F.regexp_replace("body", r"(?<=\d)\.0+(?=[\s,\]}])", ".5")
+    el = bodies.select(group, explode(J.element_variants(fractions)).alias("v"))
     rows = el.groupBy(group).agg(F.call_function("schema_of_variant_agg", F.col("v")).alias("t")).collect()
     out = {r[group]: parse_variant_type(r["t"]) for r in rows}
     mixed = [g for g, t in out.items() if has_mixed(t)]
@@ -126,17 +129,30 @@ def unreadable_days(bodies: DataFrame, schema: T.StructType) -> list:
     return sorted(str(r["ds"]) for r in rows)
 
 
+def retype_days(spark: SparkSession, zone_root: str, days: list, schema: T.StructType) -> None:
+    """Rewrite days of the Parquet zone whose columns have other types than ``schema``; values are kept."""
+    paths = [f"{zone_root}/ds={d}" for d in days]
+    rows = spark.read.option("basePath", zone_root).option("mergeSchema", "true").parquet(*paths)
+    entry = F.to_json(F.struct(*[c for c in rows.columns if c not in ("ds", *zones.LINEAGE)]))
+    typed = rows.select(F.from_json(entry, schema).alias("_e"), "ds", *zones.LINEAGE)
+    ensure_checkpoint_dir(spark)
+    # The files being replaced are read above; materialise before overwriting them.
+    zones.write_partitions(typed.select(*[F.col("_e")[f.name].alias(f.name) for f in schema.fields], "ds", *zones.LINEAGE)
+                           .checkpoint(), zone_root, "parquet")
+
+
 def convert(spark: SparkSession, bodies: DataFrame, zone_root: str, schema: T.StructType | None = None,
-            strict: bool = False) -> T.StructType:
+            strict: bool = False, whole_days: bool = False) -> T.StructType:
     """Convert non-empty bodies (arrays of objects) into the Parquet zone, replacing their owner-days.
 
     Returns the schema used. With ``schema`` given, bodies are read in one pass against it; with
-    ``strict`` a value that does not fit its declared type fails the job and names the day.
+    ``strict`` a value that does not fit its declared type fails the job and names the day. With ``whole_days``
+    nothing of the days' earlier rows is kept, so their types do not matter.
     """
     if schema is None:
         schema = joint_schema(bodies)
     rows = parse_rows(bodies, schema, strict)
-    if zones.zone_exists(spark, zone_root):
+    if zones.zone_exists(spark, zone_root) and not whole_days:
         days = bodies.select("ds").distinct()
         replaced = bodies.select(F.col("workspace_id").alias("_workspace_id"),
                                  F.col("user_id").alias("_user_id"), "ds")

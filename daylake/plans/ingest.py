@@ -10,6 +10,7 @@ the same state as an uninterrupted one. The table is only republished after ever
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daylake.functions.schema import JType, dump_type, element_struct, load_type, merge, merge_all
 from daylake.functions.time import check_range
 from daylake.operators import ingest as I
 from daylake.operators import responses as R
@@ -51,6 +53,10 @@ class Roots:
     def parquet(self) -> str:
         return f"{self.base}/parquet/time_entries"
 
+    @property
+    def types(self) -> str:
+        return f"{self.base}/types"
+
     @property
     def validated(self) -> str:
         return f"{self.base}/validated/responses/run={self.run}"
@@ -99,6 +105,41 @@ def validate_and_stage(spark: SparkSession, responses: DataFrame, roots: Roots)
     return staged
 
 
+def settle_types(spark: SparkSession, bodies: DataFrame, roots: Roots) -> T.StructType:
+    """The joint schema of new bodies and of everything that the lake holds.
+
+    The lake keeps a log with the JSON types of each day and the schema that its rows were written with. Days whose
+    columns get another type by the new bodies are rewritten, so all days can always be read together.
+    """
+    known: dict = {}
+    if zones.zone_exists(spark, roots.types):
+        latest = spark.read.parquet(roots.types).groupBy("ds").agg(
+            F.max_by(F.struct("types", "schema"), "written").alias("last")).collect()  # one short row for each day
+        known = {r["ds"]: (load_type(r["last"]["types"]), r["last"]["schema"]) for r in latest}
+    new = I.element_types(bodies)
+    types = {d: merge(new.get(d, JType("null")), known[d][0] if d in known else JType("null")) for d in {*new, *known}}
+    schema = element_struct(merge_all(types.values()))
+    now = {f.name: f.dataType for f in schema.fields}
+
+    def log(days: list) -> None:
+        rows = [(d, dump_type(types[d]), schema.json()) for d in days]
+        (spark.createDataFrame(rows, "ds date, types string, schema string").withColumn("written", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(roots.types))
+
+    stale: dict[str, list] = {}
+    for day, (_, text) in known.items():
+        if any(now[f.name] != f.dataType for f in T.StructType.fromJson(json.loads(text)).fields if f.name in now):
+            stale.setdefault(text, []).append(day)
+    for days in stale.values():
+        written = [d for d in days if zones.zone_exists(spark, f"{roots.parquet}/ds={d}")]
+        if written:
+            I.retype_days(spark, roots.parquet, written, schema)
+        log(days)
+    if new:
+        log(list(new))
+    return schema
+
+
 def _committed(spark: SparkSession, roots: Roots) -> DataFrame | None:
     if not zones.zone_exists(spark, roots.commits):
         return None
@@ -189,14 +230,14 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
     if fail_on_rejected:
         bad = spark.read.parquet(roots.quarantine).select("response_id", "reason", "body").first()
         if bad is not None:
-            raise RejectedResponses(f"response {bad['response_id']} rejected ({bad['reason']}): {bad['body'][:500]}")
+            raise RejectedResponses(f"response {bad['response_id']} rejected ({bad['reason']}): {bad['body']}")
     I.land_raw(spark, R.latest_landable(staged), roots.raw)
     # The rows that stay published: one shuffle of the bodies, written once because schema inference,
     # chunking, conversion and the commit log all read it.
     ensure_checkpoint_dir(spark)
     effective = R.latest_with_rows(staged).checkpoint(eager=True)
     if schema is None:
-        schema = I.joint_schema(effective)
+        schema = settle_types(spark, effective, roots)
     convert_chunks(spark, effective, roots, schema, chunk_days, stop_after_chunks)
     R.run_summary(staged).write.mode("errorifexists").parquet(roots.report("run_summary"))
     R.empty_day_report(staged).write.mode("errorifexists").parquet(roots.report("empty_days"))
@@ -300,9 +341,8 @@ ENTRY_SCHEMA = T.StructType([
 def convert_with_given_schema(spark: SparkSession, tables_dir: str, base: str | None = None,
                               schema: T.StructType = ENTRY_SCHEMA) -> DataFrame:
     roots = Roots(base or fresh_root(spark, "convert-schema"))
-    landed = R.latest_landable(_classified(spark, tables_dir))
-    bodies = landed.where((F.col("verdict") == R.J.OK) & (F.col("elements") > 0))
-    I.convert(spark, bodies, roots.parquet, schema=schema, strict=True)
+    landed = R.latest_landable(_classified(spark, tables_dir).where(F.col("verdict") == R.J.OK))
+    I.convert(spark, landed.where(F.col("elements") > 0), roots.parquet, schema=schema, strict=True)
     out = zones.read_columnar(spark, roots.parquet)
     return out.select(*[f.name for f in schema.fields], "ds")
 
@@ -316,7 +356,8 @@ def reconvert_range(spark: SparkSession, responses: DataFrame, base: str, first:
     I.land_raw(spark, landed, roots.raw)
     bodies = _landed_rows_from_raw(spark, roots).where(F.col("ds").between(F.lit(a).cast("date"),
                                                                              F.lit(b).cast("date")))
-    I.convert(spark, bodies, roots.parquet)
+    schema = settle_types(spark, bodies, roots)
+    I.convert(spark, bodies, roots.parquet, schema, whole_days=True)
     return zones.read_columnar(spark, roots.parquet).where(
         F.col("ds").between(F.lit(a).cast("date"), F.lit(b).cast("date")))
 

@@ -8,9 +8,9 @@ v AS (SELECT *, CASE WHEN status <> 200 THEN 'http_error'
             WHEN coalesce(list_bool_or(list_transform(items, lambda x: json_type(x) <> 'OBJECT')), false) THEN 'not_objects'
             ELSE 'ok' END AS verdict FROM v1),
 vv AS (SELECT *, CASE WHEN verdict IN ('ok', 'not_objects') THEN CAST(len(items) AS INTEGER) END AS elements FROM v),
-pick AS (SELECT * FROM (SELECT * FROM vv WHERE verdict IN ('ok', 'not_objects')
+pick AS (SELECT * FROM (SELECT * FROM vv WHERE verdict = 'ok'
   QUALIFY row_number() OVER (PARTITION BY workspace_id, user_id, ds ORDER BY fetched_at DESC, response_id DESC) = 1)
-  WHERE verdict = 'ok' AND elements > 0),
+  WHERE elements > 0),
 el AS (SELECT ds, json_transform(unnest(items), '{"id":"VARCHAR","userId":"VARCHAR","description":"VARCHAR","billable":"BOOLEAN","timeInterval":{"start":"VARCHAR","end":"VARCHAR","duration":"VARCHAR"},"tagIds":["VARCHAR"],"hourlyRate":{"amount":"DOUBLE","currency":"VARCHAR"}}') AS e FROM pick)
 SELECT e.id AS id, e.userId AS userId, e.description AS description, e.billable AS billable, e.timeInterval AS timeInterval,
   e.tagIds AS tagIds, e.hourlyRate AS hourlyRate, ds FROM el

@@ -2,14 +2,14 @@
 
 The stream's progress lives in its checkpoint. Each micro-batch is written idempotently: quarantined
 rows go to a folder named after the batch id, the raw zone and the published rows are replaced per
-owner-day, and an owner-day's rows are only replaced by a newer non-empty array of objects. A batch
-that is replayed after a restart therefore rewrites exactly what it wrote before, so rows are neither
-lost nor repeated, whatever the batch boundaries.
+owner-day, and only by a newer response than the one they came from. A batch that is replayed after a
+restart, or a copy of a response in a later batch, therefore changes nothing, and rows are neither lost nor
+repeated, whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,13 @@ def _published_rows(good: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("_fetched_at"))
 
 
+def _newer(responses: DataFrame, present: DataFrame) -> DataFrame:
+    """Responses fetched after the one that ``present`` (owner-day, ``fetched_at``, ``response_id``) already holds."""
+    last = present.groupBy(*R.OWNER_DAY).agg(F.max(F.struct("fetched_at", "response_id")).alias("_last"))
+    return responses.join(last, R.OWNER_DAY, "left").where(
+        F.col("_last").isNull() | (F.struct("fetched_at", "response_id") > F.col("_last"))).drop("_last")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Validate, quarantine, land and publish one micro-batch of responses."""
     classified = R.classify_responses(batch).persist()
@@ -46,24 +53,25 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
             # A replayed batch rewrites only what its own earlier attempt left unfinished.
             R.quarantined(classified).write.mode("overwrite").parquet(folder)
         landed = R.latest_landable(classified)
+        if zones.zone_exists(spark, f"{base}/raw"):
+            landed = _newer(landed, zones.read_raw(spark, f"{base}/raw"))
         if not landed.isEmpty():
             I.land_raw(spark, landed, f"{base}/raw")
         good = R.latest_with_rows(classified)
+        zone = f"{base}/published"
+        old = spark.read.parquet(zone) if zones.zone_exists(spark, zone) else None
+        if old is not None:
+            good = _newer(good, old.select(F.col("_workspace_id").alias("workspace_id"), F.col("_user_id").alias("user_id"),
+                                           "ds", F.col("_fetched_at").alias("fetched_at"), "response_id"))
         if good.isEmpty():
             return
         new = _published_rows(good)
-        zone = f"{base}/published"
-        if zones.zone_exists(spark, zone):
-            days = good.select("ds").distinct()
-            old = spark.read.parquet(zone).join(days, "ds", "left_semi")
-            both = old.unionByName(new)
-            # Per owner-day keep the rows of the newest response only.
-            w = Window.partitionBy("_workspace_id", "_user_id", "ds")
-            newest = F.max(F.struct("_fetched_at", "response_id")).over(w)
-            both = (both.withColumn("_newest", newest)
-                    .where(F.struct("_fetched_at", "response_id") == F.col("_newest")).drop("_newest"))
+        if old is not None:
+            replaced = good.select(F.col("workspace_id").alias("_workspace_id"), F.col("user_id").alias("_user_id"), "ds")
+            kept = (old.join(good.select("ds").distinct(), "ds", "left_semi")
+                    .join(replaced, ["_workspace_id", "_user_id", "ds"], "left_anti"))
             ensure_checkpoint_dir(spark)
-            new = both.checkpoint()
+            new = kept.unionByName(new).checkpoint()
         zones.write_partitions(new, zone, "parquet")
     finally:
         classified.unpersist()
