@@ -110,7 +110,7 @@ def _split_large(sets: DataFrame) -> DataFrame:
 
 def _alike(least: float):
     def similar(contents: list[bytes]) -> np.ndarray:
-        sets = [np.frombuffer(c, np.int64) for c in contents]
+        sets = [np.frombuffer(c, np.uint32) for c in contents]
         size = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(sets)), size)
         _, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -163,8 +163,10 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, words: int
             for part, data, edges in text_slices(batch):
                 grams, at = text_ngrams(data, edges, words)
                 same = _set_hashes(grams, at)[0] == part.column("id").to_numpy()  # else another row with this row_id
+                # Within one pair of texts 32 bits tell n-grams apart, and halve what is sent to the comparisons.
                 content = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(part), [None, pa.py_buffer(at.astype(np.int64) * 8), pa.py_buffer(grams)]).cast(pa.binary())
+                    pa.large_binary(), len(part), [None, pa.py_buffer(at.astype(np.int64) * 4),
+                                                   pa.py_buffer((grams >> np.uint64(32)).astype(np.uint32))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "copies", "buckets")), content],
                                                  ["id", "copies", "buckets", "content"]).filter(pa.array(same))
 
