@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daylake.llm.arrays import text_slices
 from daylake.llm.storage import text_bytes
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def in_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

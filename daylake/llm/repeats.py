@@ -24,7 +24,7 @@ from daylake.llm.chunks import chunk_slices, in_chunks
 from daylake.llm.storage import widen
 
 WINDOW_WORDS = 35
-PHRASE_WORDS = 8
+PHRASE_WORDS = 6
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
