@@ -6,7 +6,7 @@ Finding them takes three steps over chunks of texts:
 1. Each window is represented by one short phrase in it, the one with the smallest hash; equal windows have equal
    phrases. Phrases that are counted once in the whole corpus cannot lie in a recurring window.
 2. Each chunk compiles the recurring phrases that it holds into an Aho-Corasick automaton and streams its texts
-   through it. Windows around the places found are counted over the corpus by a 128-bit hash.
+   through it. Windows around the places found are counted over the corpus by a 96-bit hash.
 3. Each chunk removes the words that its recurring windows cover.
 """
 
@@ -57,7 +57,19 @@ def phrase_places(hashes: np.ndarray, at: np.ndarray, window: int, phrase: int)
 
 
 def _windows(hashes: np.ndarray, window: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(sequence_hashes(hashes, window, salt)[chosen].view(np.int64) for salt in (1, 2))
+    """A 64-bit and a 32-bit hash of each chosen window: enough to tell 10^13 windows apart."""
+    first, second = (sequence_hashes(hashes, window, salt)[chosen] for salt in (1, 2))
+    return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _count_pairs(h1: np.ndarray, h2: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs and how often each occurs."""
+    by = np.lexsort((h2, h1))
+    h1, h2 = h1[by], h2[by]
+    new = np.ones(len(h1), dtype=bool)
+    new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
+    first = np.flatnonzero(new)
+    return h1[first], h2[first], np.diff(np.append(first, len(h1)))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS, key: str = "doc_id",
@@ -106,11 +118,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = PH
                     np.add.at(marks, at[i] + place + 1, -1)
             chosen = np.flatnonzero((np.cumsum(marks[:-1]) > 0) & _whole(at, window))
             if len(chosen):
-                found.append(np.stack(_windows(span_hashes(data, starts, ends), window, chosen)))
-        pairs, counts = (np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True) if found
-                         else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64)))
+                found.append(_windows(span_hashes(data, starts, ends), window, chosen))
+        h1, h2, counts = _count_pairs(*(np.concatenate([np.zeros(0, t), *(f[i] for f in found)]) for i, t in enumerate((np.int64, np.int32))))
         chunk = (rows if len(rows) else phrases)["_chunk"][0].as_py()
-        return pa.table({"_chunk": np.full(len(counts), chunk), "h1": pairs[0], "h2": pairs[1], "n": counts})
+        return pa.table({"_chunk": np.full(len(counts), chunk), "h1": h1, "h2": h2, "n": counts})
 
     schema, kept = widen(docs.schema, "n_words long, n_removed long"), docs.columns
 
@@ -153,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = PH
     phrases = by_chunk.applyInArrow(list_phrases, "_chunk long, phrase binary, n long")
     again = F.sum("n").over(Window.partitionBy("phrase")) > 1
     phrases = phrases.select("_chunk", "phrase", again.alias("again")).where("again").select("_chunk", "phrase")
-    windows = by_chunk.cogroup(phrases.groupBy("_chunk")).applyInArrow(list_windows, "_chunk long, h1 long, h2 long, n long")
+    windows = by_chunk.cogroup(phrases.groupBy("_chunk")).applyInArrow(list_windows, "_chunk long, h1 long, h2 int, n long")
     again = F.sum("n").over(Window.partitionBy("h1", "h2")) > 1
     windows = windows.select("_chunk", "h1", "h2", again.alias("again")).where("again").select("_chunk", "h1", "h2")
     return by_chunk.cogroup(windows.groupBy("_chunk")).applyInArrow(remove, schema)
