@@ -8,6 +8,9 @@ formatting stay identical whatever ``spark.sql.session.timeZone`` is: ``to_date`
 
 from __future__ import annotations
 
+import datetime
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +35,10 @@ def utc_instant(text: Column | str) -> Column:
 
 
 def utc_instant_literal(text: str) -> Column:
-    """A UTC instant parameter such as '2025-03-10T00:00:00Z' as a TIMESTAMP_NTZ literal."""
+    """A UTC instant parameter such as '2025-03-10T00:00:00Z' as a TIMESTAMP_NTZ literal; others are rejected."""
+    if not re.match(ISO_UTC_PATTERN, text):
+        raise ValueError(f"not a UTC instant such as 2025-03-10T00:00:00Z: {text!r}")
+    datetime.datetime.fromisoformat(text[:19])
     return utc_instant(F.lit(text))
 
 

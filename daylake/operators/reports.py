@@ -179,10 +179,11 @@ def description_frequency(entries: DataFrame) -> DataFrame:
 
 
 def search_descriptions(entries: DataFrame, term: str) -> DataFrame:
+    import re
     import unicodedata
 
     cur = current_entries(entries, ["user_id", "description"]).where(F.col("description").isNotNull())
-    t = " ".join(unicodedata.normalize("NFC", term).replace("\u0130", "i").lower().split())
+    t = re.sub(r"\s+", " ", unicodedata.normalize("NFC", term).replace("\u0130", "i").lower(), flags=re.ASCII).strip(" ")
     keyed = with_description_key(cur)
     return keyed.where(F.contains(F.coalesce("description_key", F.lit("")), F.lit(t))).select(
         "entry_id", "user_id", "description")
@@ -245,13 +246,17 @@ def select_time_range(entries: DataFrame, lower: str | None, upper: str | None)
     pre = F.lit(True)
     if lower is not None:
         pre = pre & (F.col("start_at") >= lower[:19])
+    if upper is not None:
+        pre = pre & (F.col("start_at") <= upper[:19] + "~")  # sorts after a fraction and after "Z"
     return entries.where(pre & cond).select("entry_id", "user_id", "start_at", "end_at", "ds", "landed_at")
 
 
 def heaviest_owner(entries: DataFrame) -> tuple[str, str]:
-    """The (workspace_id, user_id) with the most rows; a small aggregate read on the driver."""
-    r = (entries.groupBy("workspace_id", "user_id").count()
-         .orderBy(F.desc("count"), "workspace_id", "user_id").first())
+    """The user with the most rows and the workspace that holds most of them."""
+    owners = entries.groupBy("workspace_id", "user_id").count()
+    users = owners.groupBy("user_id").agg(F.sum("count").alias("rows"), F.min_by(
+        "workspace_id", F.struct(-F.col("count"), "workspace_id")).alias("workspace_id"))
+    r = users.orderBy(F.desc("rows"), "workspace_id", "user_id").first()
     return r["workspace_id"], r["user_id"]
 
 

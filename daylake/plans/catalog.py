@@ -3,7 +3,8 @@
 A published table is a folder of Parquet files written once per publish, and the catalog name is a view
 over the newest folder. A publish writes the new folder first and only then repoints the name with
 ``CREATE OR REPLACE VIEW``, so a failed write leaves the previous table readable, and rows and schema are
-replaced together. The folder is recorded in the view's properties for readers that bypass the catalog.
+replaced together. Replacing single days writes them to a folder of their own, and the view takes these days from
+there. The folders are recorded in the view's properties for readers that bypass the catalog.
 Catalogs that support atomic replacement natively (for example Iceberg or Delta) can be used instead
 with ``provider=``.
 """
@@ -11,6 +12,7 @@ with ``provider=``.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOCATION_PROPERTY = "daylake.location"
+DAYS_PROPERTY = "daylake.replaced-days"
+# A table whose days lie in more folders than this is written anew as a whole, so that reading it stays cheap.
+MOST_FOLDERS = 30
 
 
 class NothingToPublish(RuntimeError):
@@ -51,30 +56,58 @@ def publish(spark: SparkSession, df: DataFrame, name: str, storage_root: str,
     if provider:
         df.writeTo(name).using(provider).createOrReplace()
         return name
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    folder = f"{storage_root.rstrip('/')}/{name.replace('.', '/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = _new_folder(f"{storage_root.rstrip('/')}/{name.replace('.', '/')}")
     w = df.write.mode("errorifexists")
     if partition_by and partition_by in df.columns:
         w = w.partitionBy(partition_by)
     w.parquet(folder)
-    cols = ", ".join(f"`{c.replace('`', '``')}`" for c in df.columns)
+    _point(spark, name, df.columns, folder, {})
+    return folder
+
+
+def _new_folder(parent: str) -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{parent}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _point(spark: SparkSession, name: str, columns: list[str], folder: str, replaced: dict[str, list[str]]) -> None:
+    """Let the name stand for the rows of ``folder``, with the days in ``replaced`` (folder: days) taken from there."""
+    cols = ", ".join(f"`{c.replace('`', '``')}`" for c in columns)
+
+    def among(days: list[str]) -> str:
+        return f"IN ({', '.join(map(_sql_string, days))})"
+
+    day = "coalesce(CAST(ds AS STRING), '')"
+    parts = [f"SELECT {cols} FROM parquet.`{folder}`"]
+    if replaced:
+        parts[0] += f" WHERE {day} NOT {among(sorted({d for days in replaced.values() for d in days}))}"
+    parts += [f"SELECT {cols} FROM parquet.`{f}` WHERE {day} {among(days)}" for f, days in replaced.items()]
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(name)} "
-        f"TBLPROPERTIES ({_sql_string(LOCATION_PROPERTY)} = {_sql_string(folder)}) "
-        f"AS SELECT {cols} FROM parquet.`{folder}`")
-    return folder
+        f"TBLPROPERTIES ({_sql_string(LOCATION_PROPERTY)} = {_sql_string(folder)}, "
+        f"{_sql_string(DAYS_PROPERTY)} = {_sql_string(json.dumps(replaced))}) AS {' UNION ALL '.join(parts)}")
+
+
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").where(F.col("key") == key).collect()
+    return rows[0]["value"] if rows else None
+
+
+def replaced_days(spark: SparkSession, name: str) -> dict[str, list[str]]:
+    """Folders written by ``replace_days`` since the last full publish, each with the days that are read from it."""
+    return json.loads(_property(spark, name, DAYS_PROPERTY) or "{}")
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The storage folder the catalog records for a table published by ``publish``."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)} ({_sql_string(LOCATION_PROPERTY)})").collect()
-    if not rows or rows[0]["value"].startswith("Table "):
+    """The folder of the last full publish; ``replaced_days`` names the folders of days replaced since."""
+    location = _property(spark, name, LOCATION_PROPERTY)
+    if location is None:
         desc = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where(F.col("col_name") == "Location")
         hit = desc.collect()
         if not hit:
             raise LookupError(f"no storage location recorded for {name}")
         return hit[0]["data_type"]
-    return rows[0]["value"]
+    return location
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -87,14 +120,22 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
 
 
 def replace_days(spark: SparkSession, name: str, changed: DataFrame) -> None:
-    """Rewrite only the ``ds`` partitions present in ``changed`` inside the table's current folder.
+    """Replace the days present in ``changed``, all at once, without touching a file that readers may be using.
 
-    Unchanged days are not rewritten, and publishing the same change again gives the same table.
+    The days are written to a new folder before the name is repointed, so a failure leaves the old table. Unchanged
+    days are not rewritten, and publishing the same change again gives the same table.
     """
-    folder = table_location(spark, name)
-    (changed.hint("rebalance", "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds").parquet(folder))
-    spark.catalog.refreshByPath(folder)
+    base, columns = table_location(spark, name), spark.table(name).columns
+    folder = _new_folder(base.rsplit("/", 1)[0])
+    changed.hint("rebalance", "ds").write.mode("errorifexists").partitionBy("ds").parquet(folder)
+    written = spark.read.schema(changed.schema).parquet(folder).select(F.col("ds").cast("string")).distinct()
+    days = sorted(r["ds"] or "" for r in written.collect())  # one short row for each day
+    if not days:
+        return
+    earlier = {f: [d for d in old if d not in days] for f, old in replaced_days(spark, name).items()}
+    _point(spark, name, columns, base, {f: left for f, left in earlier.items() if left} | {folder: days})
+    if len(earlier) >= MOST_FOLDERS:
+        publish(spark, spark.table(name), name, base.rsplit("/", 1)[0].removesuffix("/" + name.replace(".", "/")))
 
 
 def list_namespaces(spark: SparkSession) -> DataFrame:

@@ -10,8 +10,10 @@ the same state as an uninterrupted one. The table is only republished after ever
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,7 +233,10 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
         bad = spark.read.parquet(roots.quarantine).select("response_id", "reason", "body").first()
         if bad is not None:
             raise RejectedResponses(f"response {bad['response_id']} rejected ({bad['reason']}): {bad['body']}")
-    I.land_raw(spark, R.latest_landable(staged), roots.raw)
+    landed, done = R.latest_landable(staged), _committed(spark, roots)
+    if done is not None:  # a restart leaves alone what an earlier run has landed and converted
+        landed = landed.join(done.select(*R.OWNER_DAY, "response_id"), R.OWNER_DAY + ["response_id"], "left_anti")
+    I.land_raw(spark, landed, roots.raw)
     # The rows that stay published: one shuffle of the bodies, written once because schema inference,
     # chunking, conversion and the commit log all read it.
     ensure_checkpoint_dir(spark)
@@ -313,6 +318,24 @@ def _landed_rows_from_raw(spark: SparkSession, roots: Roots) -> DataFrame:
         (F.col("verdict") == R.J.OK) & (F.col("elements") > 0))
 
 
+def scan_raw_days(spark: SparkSession, tables_dir: str, day: str | None = None, base: str | None = None) -> DataFrame:
+    """Entries read straight from the landed raw files of one day, or of all days, typed over the days read.
+
+    Landed arrays that hold anything but objects give no rows; they are listed under ``<base>/reports/not_objects``.
+    """
+    roots = Roots(base or fresh_root(spark, "scan"))
+    I.land_raw(spark, R.latest_landable(_classified(spark, tables_dir)), roots.raw)
+    days = None if day is None else [datetime.date.fromisoformat(day)]
+    raw = zones.read_raw(spark, roots.raw)
+    if days is not None:
+        raw = raw.where(F.col("ds").isin(days))
+        if raw.isEmpty():
+            raise LookupError(f"no response has been landed for {day}")
+    mixed = R.J.classify_frame(raw.withColumn("status", F.lit(200))).where(F.col("verdict") == R.J.NOT_OBJECTS)
+    mixed.select(*R.OWNER_DAY, "response_id", "elements").write.mode("errorifexists").parquet(roots.report("not_objects"))
+    return zones.scan_raw_entries(spark, roots.raw, days)
+
+
 def convert_days_to_parquet(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Land the latest landable bodies, then convert the raw zone's non-empty days into Parquet."""
     roots = Roots(base or fresh_root(spark, "convert"))
@@ -422,7 +445,8 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, first: str = "20
                           last: str = "2025-04-29") -> DataFrame:
     a, b = check_range(first, last)
     from daylake.sources.tables import MEMBERS
-    return R.catch_up_missing_days(read_table(spark, tables_dir, MEMBERS), _classified(spark, tables_dir), a, b)
+    classified = R.classify_responses(in_range(_responses(spark, tables_dir), a, b))
+    return R.catch_up_missing_days(read_table(spark, tables_dir, MEMBERS), classified, a, b)
 
 
 def reconcile(landed_rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -506,12 +530,14 @@ def plan_day_requests(spark: SparkSession, tables_dir: str, first: str = "2025-0
 
 def daily_run(spark: SparkSession, owners: DataFrame, first: str, last: str, base: str,
               table: str = BRONZE_TABLE, page_size: int | None = 1000, transport_factory=None,
-              max_attempts: int = 3, backoff_seconds: float = 1.0, missing_only: bool = False) -> DataFrame:
+              max_attempts: int = 3, backoff_seconds: float = 1.0, missing_only: bool = False,
+              concurrent_calls: int = 32, route: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Plan, fetch, validate, land, convert and publish every owner-day of ``[first, last]``.
 
     With ``missing_only`` only owner-days with no landed response in this lake are fetched (catch-up).
     Responses are staged once under ``<base>/fetched/<run>`` before validation, so a retried task or a
-    second action never calls the API again for the staged copy.
+    second action never calls the API again for the staged copy. ``route`` may add a column ``address`` to the
+    requests, which is then called in place of their URL.
     """
     from daylake.sources import rest
 
@@ -520,7 +546,9 @@ def daily_run(spark: SparkSession, owners: DataFrame, first: str, last: str, bas
     roots = Roots(base.rstrip("/"))
     if missing_only and zones.zone_exists(spark, roots.raw):
         plan = plan.join(zones.read_raw(spark, roots.raw).select(*R.OWNER_DAY), R.OWNER_DAY, "left_anti")
-    kwargs = {"max_attempts": max_attempts, "backoff_seconds": backoff_seconds}
+    if route is not None:
+        plan = route(plan)
+    kwargs = {"max_attempts": max_attempts, "backoff_seconds": backoff_seconds, "concurrent_calls": concurrent_calls}
     if transport_factory is not None:
         kwargs["transport_factory"] = transport_factory
     rest.fetch_and_stage(plan, f"{roots.base}/fetched/run={uuid.uuid4().hex[:12]}", **kwargs)

@@ -61,6 +61,20 @@ def catalog_listing(spark: SparkSession, d: str) -> DataFrame:
                                  "namespace string, table_name string, is_temporary boolean")
 
 
+def describe_namespaces(spark: SparkSession, d: str) -> DataFrame:
+    """The namespaces ``bronze`` and ``db`` as the catalog lists and describes them, with their number of tables."""
+    names = [BRONZE, "db"]
+    for name in names * 2:  # creating a namespace again changes nothing
+        C.ensure_namespace(spark, name)
+    C.publish(spark, read_table(spark, d, WORKSPACES), f"{BRONZE}.workspaces", fresh_root(spark, "tables"), partition_by=None)
+    rows = []
+    for name in [r[0] for r in C.list_namespaces(spark).collect() if r[0].lower() in names]:
+        bare, qualified = ({r["info_name"]: r["info_value"] for r in C.describe_namespace(spark, n).collect()}
+                           for n in (name, f"{spark.catalog.currentCatalog()}.{name}"))
+        rows.append((name.lower(), bare["Namespace Name"], qualified["Location"], C.list_tables(spark, name).count()))
+    return spark.createDataFrame(rows, "namespace string, described_name string, location string, tables bigint")
+
+
 def export_plain_parquet(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
     """Write a dimension table as plain Parquet (no index, no partition column) and read it back."""
     folder = folder or fresh_root(spark, "export")
@@ -69,7 +83,7 @@ def export_plain_parquet(spark: SparkSession, d: str, folder: str | None = None)
 
 
 def publish_changed_days(spark: SparkSession, d: str, changed: list | None = None) -> DataFrame:
-    """Publish, then replace only the changed day partitions in place; unchanged days are never rewritten."""
+    """Publish, then replace only the changed days; unchanged days are never rewritten."""
     entries = _entries(spark, d).select("entry_id", "user_id", "description", "start_at", "ds", "landed_at")
     if changed is None:
         changed = [r["ds"] for r in entries.select("ds").distinct().orderBy(F.desc("ds")).limit(10).collect()]

@@ -162,6 +162,45 @@ def test_replace_days_rewrites_only_changed_days(spark, scratch):
         (1, "2024-03-01"), (5, "2024-03-02")]
 
 
+def test_failed_change_leaves_every_day_readable(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 2)), (3, None)], "v int, ds date")
+    C.publish(spark, df, "edge_fail.t", scratch)
+    broken = df.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("lost")).cast("int")).otherwise(9))
+    with pytest.raises(Exception, match="lost"):
+        C.replace_days(spark, "edge_fail.t", broken)
+    assert sorted(r["v"] for r in spark.table("edge_fail.t").collect()) == [1, 2, 3]
+    # Each change has a folder of its own until there are too many; then the table is written anew.
+    monkeypatch.setattr(C, "MOST_FOLDERS", 1)
+    C.replace_days(spark, "edge_fail.t", df.where("v = 2").withColumn("v", F.lit(20)))
+    assert len(C.replaced_days(spark, "edge_fail.t")) == 1
+    C.replace_days(spark, "edge_fail.t", df.where("v = 3").withColumn("v", F.lit(30)))
+    assert C.replaced_days(spark, "edge_fail.t") == {}
+    assert sorted(r["v"] for r in spark.table("edge_fail.t").collect()) == [1, 20, 30]
+
+
+def test_restart_lands_no_committed_day_again(spark, scratch):
+    rows = _resp(spark, [(1, "u1", "2024-03-01", 0, 200, _arr(_entry("a")))])
+    P.backfill(spark, rows, scratch, table="edge_again.t")
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/raw") for f in names if f.endswith(".json")}
+    later = rows.unionByName(_resp(spark, [(2, "u1", "2024-03-02", 0, 200, _arr(_entry("b")))]))
+    assert _ids(P.backfill(spark, later, scratch, table="edge_again.t")) == [("a", "2024-03-01"), ("b", "2024-03-02")]
+    now = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/raw") for f in names}
+    assert files and files.items() <= now.items()
+
+
+def test_raw_days_are_scanned_and_typed_alone(spark, scratch):
+    rows = _resp(spark, [(1, "u1", "2024-03-01", 0, 200, _arr(_entry("a", rate=1))), (2, "u1", "2024-03-02", 0, 200, _arr(_entry("b", rate=1.5))),
+                         (3, "u2", "2024-03-02", 0, 200, '[{"id":"c"},7]')])
+    rows.write.parquet(f"{scratch}/tables/api_responses.parquet")
+    every = P.scan_raw_days(spark, f"{scratch}/tables", base=f"{scratch}/all")
+    one = P.scan_raw_days(spark, f"{scratch}/tables", "2024-03-01", base=f"{scratch}/one")
+    assert _ids(every) == [("a", "2024-03-01"), ("b", "2024-03-02")] and every.schema["rate"].dataType.simpleString() == "double"
+    assert _ids(one) == [("a", "2024-03-01")] and one.schema["rate"].dataType.simpleString() == "bigint"
+    assert [r["response_id"] for r in spark.read.parquet(f"{scratch}/all/reports/not_objects").collect()] == [3]
+    with pytest.raises(LookupError):
+        P.scan_raw_days(spark, f"{scratch}/tables", "2024-03-09", base=f"{scratch}/none")
+
+
 def test_day_filter_prunes_partitions(spark, scratch):
     df = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 2))], "v int, ds date")
     C.publish(spark, df, "edge_prune.t", scratch)

@@ -1,6 +1,7 @@
 """Request planning and the retry loop of the executor-side fetch."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from daylake.sources import rest
 
@@ -44,6 +45,15 @@ def test_fetch_runs_on_executors_with_a_given_transport(spark):
     assert len(out) == 2 and all(r["status"] == 200 and r["attempts"] == 1 for r in out)
 
 
+def test_requests_are_dealt_over_tasks_and_stamped_one_by_one(spark):
+    owners = spark.createDataFrame([("w1", "u1")], "workspace_id string, user_id string")
+    plan = rest.plan_requests(owners, "2024-03-01", "2024-03-20").withColumn("address", F.lit("proxy"))
+    out = rest.fetch(plan, transport_factory=lambda: lambda url, headers, timeout: (200, url), concurrent_calls=4)
+    rows = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows}) == 4 and len({r["fetched_at"] for r in rows}) > 4
+    assert {r["body"] for r in rows} == {"proxy"} and "address" not in out.columns
+
+
 def test_bad_ranges_are_rejected(spark):
     from daylake.functions.time import check_range
     with pytest.raises(ValueError):
