@@ -59,7 +59,9 @@ def classify_frame(df: DataFrame, status: str = "status", body: str = "body") ->
 
     The body is parsed once into a column and every rule reads that column, so no branch re-parses it.
     ``elements`` is the array length for 'ok' and 'not_objects' and null otherwise.
+    An object that repeats a key is valid JSON; its last value counts. Spark rejects it unless the session allows it.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     s, b = F.col(status), F.col(body)
     parsed = df.withColumn("_w", wrapped_variant(b))
     w = F.col("_w")

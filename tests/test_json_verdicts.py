@@ -78,3 +78,9 @@ def test_pretty_and_compact_agree(spark):
     rows = [(200, json.dumps(value)), (200, json.dumps(value, indent=4))]
     verdicts = {r[2] for r in _classify(spark, rows)}
     assert verdicts == {"ok"}
+
+
+def test_repeated_key_is_valid_json(spark):
+    body = '[{"id":"a","n":1,"n":2}]'  # made up for the test
+    row = J.classify_frame(spark.createDataFrame([(200, body)], "status int, body string")).first()
+    assert (row["verdict"], row["elements"]) == (J.OK, 1)
