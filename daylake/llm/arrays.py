@@ -7,6 +7,7 @@ Words are runs of bytes other than the six ASCII white-space characters. Hashes
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,12 +77,21 @@ def slices(sizes: np.ndarray, limit: int = 2 * BLOCK) -> Iterator[tuple[int, int
         start = stop
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle Python workers, which would hold on to it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = 2 * BLOCK
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of a batch with a bounded amount of text, each with its bytes and row edges."""
     data, edges = text_data(batch.column(text))
     for a, b in slices(np.diff(edges), limit):
         yield batch.slice(a, b - a), data[edges[a]:edges[b]], edges[a:b + 1] - edges[a]
+    give_back_memory()
 
 
 def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

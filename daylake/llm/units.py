@@ -16,7 +16,7 @@ import pandas as pd
 from daylake.llm.arrays import BLOCK, SPACE, ranges, span_hashes
 
 # Distinct stretches that a worker remembers before it starts afresh; this bounds memory, not results.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
