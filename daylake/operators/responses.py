@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.functions import json as J
@@ -115,6 +115,37 @@ def empty_day_report(classified: DataFrame) -> DataFrame:
         F.col("kept.response_id").alias("kept_response_id"), F.col("kept.elements").alias("kept_elements"))
 
 
+def deleted_entry_report(classified: DataFrame) -> DataFrame:
+    """Entries that an earlier landed response of their owner-day holds and the latest one no longer does.
+
+    Owner-days whose latest response filled its page are left out, as the entry may be on the next page, and so are
+    entries that the latest response of another owner-day holds, as they moved there.
+    """
+    landed = classified.where(F.col("verdict") == J.OK)
+    order = Window.partitionBy(*OWNER_DAY).orderBy("fetched_at", "response_id")
+    full = F.coalesce((F.col("page_size") > 0) & (F.col("elements") >= F.col("page_size")), F.lit(False))
+    steps = distinct_responses(landed.select(*OWNER_DAY, "fetched_at", "response_id", full.alias("full"))).select(
+        *OWNER_DAY, "fetched_at", "response_id", F.lead("fetched_at").over(order).alias("gone_at"),
+        F.last("full").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_full"))
+
+    def text(field: str) -> Column:
+        value = F.call_function("try_variant_get", F.col("v"), F.lit(f"$.{field}"))
+        return F.when(F.call_function("schema_of_variant", value) == "STRING",
+                      F.call_function("try_variant_get", F.col("v"), F.lit(f"$.{field}"), F.lit("string")))
+
+    held = (landed.select(*OWNER_DAY, "fetched_at", "response_id", F.posexplode(J.element_variants("body")).alias("at", "v"))
+            .select(*OWNER_DAY, "fetched_at", "response_id", "at", text("id").alias("entry_id"), text("description").alias("description"))
+            .where(F.col("entry_id").isNotNull()))
+    # The last response with the entry and, within it, the first element.
+    last = held.groupBy(*OWNER_DAY, "entry_id").agg(
+        F.max(F.struct("fetched_at", "response_id", (-F.col("at")).alias("at"), "description")).alias("l"))
+    seen = last.select(*OWNER_DAY, "entry_id", "l.fetched_at", "l.response_id", "l.description").join(
+        steps, [*OWNER_DAY, "fetched_at", "response_id"])
+    present = seen.where(F.col("gone_at").isNull()).select("entry_id").distinct()
+    return (seen.where(F.col("gone_at").isNotNull() & ~F.col("last_full")).join(present, "entry_id", "left_anti")
+            .select(*OWNER_DAY, "entry_id", "description", F.col("fetched_at").alias("last_seen_at"), "gone_at"))
+
+
 def fetch_error_summary(responses: DataFrame) -> DataFrame:
     d = distinct_responses(responses.select("response_id", "ds", "status", "workspace_id", "user_id",
                                             "fetched_at", (F.octet_length("body") == 0).alias("empty")))

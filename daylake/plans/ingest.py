@@ -437,6 +437,10 @@ def empty_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.empty_day_report(_classified(spark, tables_dir))
 
 
+def deleted_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.deleted_entry_report(_classified(spark, tables_dir))
+
+
 def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.fetch_error_summary(_responses(spark, tables_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.functions import json as J
+from daylake.operators import quality as Q
 from daylake.operators import responses as R
 from daylake.operators.current import current_entries
 from daylake.plans import catalog as C
@@ -103,6 +104,12 @@ def latest_entry_versions(spark: SparkSession, d: str, name: str = "silver.time_
     return spark.table(name)
 
 
+def entry_version_history(spark: SparkSession, d: str, name: str = "silver.time_entry_versions") -> DataFrame:
+    """Every version of every entry with the time it was in force, written as a table."""
+    C.publish(spark, Q.entry_version_history(read_table(spark, d, TIME_ENTRIES)), name, fresh_root(spark, "tables"), partition_by=None)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Silver upserts keyed by entry id
 

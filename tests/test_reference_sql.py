@@ -33,7 +33,8 @@ def test_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("name", ["daily_hours_per_user", "overlapping_entries", "work_sessions",
                                   "merged_busy_intervals", "validate_responses", "description_frequency",
-                                  "entry_quality_checks", "run_summary", "duplicate_entry_report"])
+                                  "entry_quality_checks", "run_summary", "duplicate_entry_report",
+                                  "deleted_entry_report", "entry_version_history"])
 def test_odd_tables(spark, data_root, name):
     """The small copy with nulls, repeated rows and repeated keys gives the same answers too."""
     d = f"{data_root}/odd"
