@@ -95,18 +95,22 @@ def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = 2 * BLOC
     give_back_memory()
 
 
-def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; no word crosses a row edge."""
-    if not len(data):
+def runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every run of bytes that are inside; no run crosses a row edge."""
+    if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~SPACE[data]
-    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut = np.zeros(len(inside) + 1, dtype=bool)
     cut[edges] = True
     before = np.concatenate(([False], inside[:-1]))
     after = np.concatenate((inside[1:], [False]))
     return np.flatnonzero(inside & (~before | cut[:-1])), np.flatnonzero(inside & (~after | cut[1:])) + 1
 
 
+def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; no word crosses a row edge."""
+    return runs(~SPACE[data], edges)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are in order and do not overlap."""
     out = np.empty(len(starts), dtype=np.uint64)

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.arrays import text_slices
+from daylake.llm.arrays import runs, text_slices
 from daylake.llm.storage import widen
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -74,11 +74,8 @@ _HINTS = (b"passw", b"secret", b"token", b"api", b"credential", b"private", b"au
 
 def _worth_reading(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Rows that can hold a finding at all: most texts have no long hex run and none of the words."""
-    flags = np.diff(np.concatenate(([False], _HEX_BYTE[data], [False])).astype(np.int8))
-    starts, ends = np.flatnonzero(flags == 1), np.flatnonzero(flags == -1)
-    # A run may cross the edge of two rows; both are read then.
-    long = ends - starts >= LEAST_HEX
-    rows = set(np.searchsorted(edges, starts[long], "right") - 1) | set(np.searchsorted(edges, ends[long], "left") - 1)
+    starts, ends = runs(_HEX_BYTE[data], edges)
+    rows = set(np.searchsorted(edges, starts[ends - starts >= LEAST_HEX], "right") - 1)
     whole = data.tobytes()
     lower = whole.lower()
     for hint, where in [(h, lower) for h in _HINTS] + [(b"AKIA", whole)]:
