@@ -29,6 +29,10 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = re.compile(r"passw|secret|token|api.?key|credential|private.?key|authorization|bearer", re.I | re.A)
 CANDIDATE = re.compile(r"(?=[+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 REACH, AROUND = 48, 512
+# A private key in its armour, and a line that holds nothing but one candidate, quotes and indentation aside.
+ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:(?!-----).)*)-----END", re.S)
+LINE = re.compile(r"""["',;\\\x20\t]*(?:\r\n|\n|\r)["'>#*\x20\t]*([A-Za-z0-9+/_=-]+)(?=["',;\\\x20\t]*(?:[\r\n]|\Z))""")
+PLAIN = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|\Z))*")
 # Identifiers that are common beside credentials without being any.
 IDENTIFIERS = (b"password passwd secret token api_key apiKey access_token refresh_token client_secret client_id "
                b"Authorization Bearer private_key public_key credentials username user_name config settings "
@@ -44,18 +48,58 @@ def novelty(candidate: str, around: str) -> float:
     return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
 
 
+def _mixed(candidate: str) -> bool:
+    return any(x.isdigit() for x in candidate) and any(x.isalpha() for x in candidate)
+
+
+def further_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The lines that go on with the string from start to end, as a key wrapped over many lines does.
+
+    A block ends with its first shorter line. Until two lines have had the same length, a line of plain words or numbers is
+    not taken for a part of it.
+    """
+    lines, size, even = [], end - start, False
+    while m := LINE.match(text, end):
+        n = len(m[1])
+        if n > size if even else n != size and PLAIN.fullmatch(m[1]):
+            break
+        lines.append(m.span(1))
+        end = m.end(1)
+        if n < size:
+            break
+        even, size = n == size, n
+    return lines
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]], least: float) -> list[tuple[int, int, int]]:
-    """Incompressible strings that begin soon after a sensitive word and touch none of the known spans."""
+    """Private keys in their armour, and incompressible strings that begin soon after a sensitive word.
+
+    Each is one span to the end of its last line. Strings that touch a known span are left out, but not the lines after them.
+    """
     found: dict[int, int] = {}
+    taken = bytearray(len(text))
+    for s, _, e in known:
+        taken[s:e] = b"\1" * (e - s)
+    for key in ARMOUR.finditer(text):
+        body = key[1].removeprefix("\\r").removeprefix("\\n")
+        a, b = key.end(1) - len(body.lstrip()), key.start(1) + len(key[1].rstrip())
+        if any(_mixed(c[0]) for c in CANDIDATE.finditer(text, a, b)):
+            found[a] = b
+            taken[a:b] = b"\1" * (b - a)
+    done = 0  # end of the last block
     for word in SENSITIVE.finditer(text):
-        for c in CANDIDATE.finditer(text, word.end()):
+        for c in CANDIDATE.finditer(text, max(done, word.end())):
             if c.start() > word.end() + REACH:
                 break
             a, b = c.span()
-            mixed = any(x.isdigit() for x in c[0]) and any(x.isalpha() for x in c[0])
-            if a not in found and mixed and not any(s < b and a < e for s, _, e in known):
-                if novelty(c[0], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least:
-                    found[a] = b
+            if a < done or taken.find(1, a, b) < 0 and not (
+                    _mixed(c[0]) and novelty(c[0], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least):
+                continue
+            lines = [(a, b), *further_lines(text, a, b)]
+            done = lines[-1][1]
+            new = [x for x in lines if taken.find(1, *x) < 0]
+            if new:
+                found[new[0][0]] = new[-1][1]
     return [(a, KINDS.index("novel"), b) for a, b in found.items()]
 
 
