@@ -2,13 +2,14 @@
 
 The second kind is told by compression. A candidate is compressed on its own by zstandard, primed with common
 identifiers and the text around it. Words and code that resemble their surroundings cost few bytes more;
-a random key costs about a byte for each character.
+a random key costs as much as any random string of its length and alphabet.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,28 @@ IDENTIFIERS = (b"password passwd secret token api_key apiKey access_token refres
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ ")
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that the candidate adds to its surroundings, for each of its bytes."""
-    primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"),
-                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _added_bytes(candidate: bytes, around: bytes) -> int:
+    primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=6, dict_data=primer, write_content_size=False)
-    return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
+    return len(packer.compress(candidate)) - len(packer.compress(b""))
+
+
+@lru_cache(4096)
+def _random_bytes(length: int, alphabet: bytes) -> int:
+    """Compressed bytes of a random string."""
+    drawn = np.random.default_rng(length).integers(0, len(alphabet), length)
+    return _added_bytes(np.frombuffer(alphabet, np.uint8)[drawn].tobytes(), b"")
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Compressed bytes that the candidate adds to its surroundings, as a share of what a random string would add.
+
+    The random string has the candidate's length and characters, and hexadecimal digits if those are fewer than 16: no key
+    is written with less.
+    """
+    own = bytes(sorted(set(candidate.encode())))
+    alphabet = own if len(own) >= 16 else bytes(sorted({*own, *b"0123456789ABCDEF"}))
+    return _added_bytes(candidate.encode(), around.encode("utf-8", "replace")) / _random_bytes(len(candidate), alphabet)
 
 
 def _mixed(candidate: str) -> bool:
@@ -95,6 +112,8 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], least: float) -> l
             if a < done or taken.find(1, a, b) < 0 and not (
                     _mixed(c[0]) and novelty(c[0], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least):
                 continue
+            while a > done and text[a - 1] in "0123456789+/_=-":  # a candidate is told by its first letter
+                a -= 1
             lines = [(a, b), *further_lines(text, a, b)]
             done = lines[-1][1]
             new = [x for x in lines if taken.find(1, *x) < 0]
