@@ -3,13 +3,15 @@
 Each run gives every text a few of its n-grams, drawn by a hash so that similar texts draw the same ones. Texts that
 drew a common n-gram share a bucket. Large buckets are split again by further n-grams, unless their members resemble each
 other so much that this would not part them. Buckets are compared in full, with the exact Jaccard coefficient. A single
-run finds a pair at the threshold in about two of three cases, so runs are repeated until the target recall.
+run finds a pair at the threshold in about two of three cases, so runs are repeated until the target recall. A pair in a
+bucket that is split must draw a common n-gram again each time, so the members of such buckets get further runs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,14 @@ LEAST_SIMILARITY = 0.8
 TARGET_RECALL = 0.9999
 SPLITS = 2
 LARGE_BUCKET = 1024
-_RUN = 15  # the last four bits of a bucket or a drawn n-gram name its run
+_RUN_BITS = 6  # the last bits of a bucket or a drawn n-gram name its run
+_RUN = (1 << _RUN_BITS) - 1
 
 
-def runs_for(recall: float) -> int:
-    """Runs after which a pair at the threshold has shared a drawn n-gram with this probability."""
-    return min(_RUN + 1, math.ceil(math.log(1 - recall) / -1))
+def runs_for(recall: float, splits: int = 0) -> int:
+    """Runs after which a pair at the threshold has met in a bucket, and stayed together in all splits, with this probability."""
+    together = (1 - math.exp(-1)) ** (splits + 1)
+    return min(_RUN + 1, math.ceil(math.log(1 - recall) / math.log(1 - together)))
 
 
 def text_ngrams(data: np.ndarray, edges: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,13 +69,13 @@ def _lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[by], np.arange(n + 1)), pa.int32()), pa.array(values[by].view(np.int64)))
 
 
-def draw(grams: np.ndarray, at: np.ndarray, runs: int, least: float) -> list[pa.Array]:
+def draw(grams: np.ndarray, at: np.ndarray, runs: range, least: float) -> list[pa.Array]:
     """For each level of splitting, the n-grams that each text draws in all runs: one in (least x its number) each time."""
     n, size = len(at) - 1, np.diff(at)
     row = np.repeat(np.arange(n), size)
     limit = np.repeat((float(2 ** 63) * np.minimum(1, 1 / (least * np.maximum(size, 1)))).astype(np.uint64) * np.uint64(2) - np.uint64(1), size)
     levels: list[tuple[list, list]] = [([], []) for _ in range(SPLITS + 1)]
-    for run in range(runs):
+    for run in runs:
         x = mix(grams, 100 + run)
         for rows, values in levels:
             chosen = np.flatnonzero(x <= limit)
@@ -82,10 +86,13 @@ def draw(grams: np.ndarray, at: np.ndarray, runs: int, least: float) -> list[pa.
     return [_lists(np.concatenate(rows), np.concatenate(values), n) for rows, values in levels]
 
 
-def _split_large(sets: DataFrame) -> DataFrame:
-    """(``id``, ``buckets``) with large buckets replaced by smaller ones where further n-grams part their members."""
+def _split_large(sets: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """(``id``, ``bucket``) with large buckets replaced by smaller ones where further n-grams part their members.
+
+    Also gives the members (``id``) of the buckets that were split, for each level at which there are any.
+    """
     names = [f"drawn{i}" for i in range(SPLITS + 1)]
-    done = []
+    done, parted = [], []
     open_ = sets.select("id", F.explode(F.array_distinct(names[0])).alias("bucket"))
     for level in range(1, SPLITS + 1):
         sizes = open_.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_BUCKET)
@@ -94,18 +101,20 @@ def _split_large(sets: DataFrame) -> DataFrame:
             break
         large = open_.join(sizes, "bucket")
         same_run = F.filter(F.array_distinct(names[level]), lambda g: g.bitwiseAND(F.lit(_RUN)) == F.col("bucket").bitwiseAND(F.lit(_RUN)))
-        below = F.shiftleft(F.shiftright(F.xxhash64("bucket", "gram"), 4), 4).bitwiseOR(F.col("bucket").bitwiseAND(F.lit(_RUN)))
+        below = F.shiftleft(F.shiftright(F.xxhash64("bucket", "gram"), _RUN_BITS), _RUN_BITS).bitwiseOR(F.col("bucket").bitwiseAND(F.lit(_RUN)))
         parts = (large.join(sets.select("id", names[level]), "id").select("id", "bucket", "size", F.explode(same_run).alias("gram"))
                  .withColumn("part", below))
         # A part with half of all members means that they are much alike: the bucket is compared as it is.
         counts = parts.groupBy("bucket", "size", "part").agg(F.count("*").alias("n"))
         whole = keep(counts.groupBy("bucket", "size").agg(F.max("n").alias("n")).where(F.col("n") * 2 >= F.col("size")).select("bucket"), "buckets")
-        split = sizes.join(whole, "bucket", "left_anti")
+        split = keep(sizes.join(whole, "bucket", "left_anti"), "buckets")
+        if not split.isEmpty():
+            parted.append(open_.join(split, "bucket", "left_semi").select("id"))
         done.append(open_.join(split, "bucket", "left_anti"))
         open_ = keep(parts.join(whole, "bucket", "left_anti").select("id", F.col("part").alias("bucket")).distinct(), "buckets")
     for part in done:
         open_ = open_.union(part.select("id", "bucket"))
-    return open_.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    return open_, parted
 
 
 def _alike(least: float):
@@ -138,14 +147,14 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, words: int
     repeat another one whole are kept with it. Words are compared as they are. Texts without a word, null ones too, are
     linked to nothing. Null keys are allowed and never name a group that has another key.
     """
-    runs = runs_for(recall)
+    runs, most = runs_for(recall), runs_for(recall, SPLITS)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row_id", F.xxhash64("key", "text"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, edges in text_slices(batch):
                 grams, at = text_ngrams(data, edges, words)
-                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), *map(pa.array, _set_hashes(grams, at)), *draw(grams, at, runs, least)]
+                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), *map(pa.array, _set_hashes(grams, at)), *draw(grams, at, range(runs), least)]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "row_id", "size", "id", "id2", *(f"drawn{i}" for i in range(SPLITS + 1))])
 
     key_type = docs.schema[key].dataType.simpleString()
@@ -155,7 +164,22 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, words: int
     first = F.min(F.struct(F.col("key").isNull().alias("nameless"), "key", "row_id")).alias("first")
     sets = keep(marks.where("size > 0").groupBy("id", "id2").agg(
         F.count("*").alias("copies"), first, *(F.first(f"drawn{i}").alias(f"drawn{i}") for i in range(SPLITS + 1))), "sets")
-    buckets = shared_buckets(_split_large(sets))
+
+    def draw_more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, edges in text_slices(batch):
+                grams, at = text_ngrams(data, edges, words)
+                same = _set_hashes(grams, at)[0] == part.column("id").to_numpy()  # else another row with this row_id
+                yield pa.RecordBatch.from_arrays([part.column("id"), *draw(grams, at, range(runs, most), least)],
+                                                 ["id", *(f"drawn{i}" for i in range(SPLITS + 1))]).filter(pa.array(same))
+
+    found_in, parted = _split_large(sets)
+    if parted:
+        members = reduce(DataFrame.union, parted).distinct()
+        again = rows.select("row_id", "text").join(sets.join(members, "id").select("id", F.col("first.row_id").alias("row_id")), "row_id")
+        more = keep(again.select("id", "text").mapInArrow(draw_more, f"id long, {drawn}").dropDuplicates(["id"]), "ngrams")
+        found_in = found_in.union(_split_large(more)[0])
+    buckets = shared_buckets(found_in.groupBy("id").agg(F.collect_set("bucket").alias("buckets")))
     wanted = sets.join(buckets, "id").select("id", "copies", "buckets", F.col("first.row_id").alias("row_id"))
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
