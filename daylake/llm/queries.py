@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm import bpe, language_model, licenses, near_vectors, ngram_join, packing, quality, repeats, secret_scan, top_search
+from daylake.llm import bpe, language_model, licenses, near_vectors, ngram_join, packing, quality, repeats, secret_scan, top_search, url_filter, whitening
 from daylake.llm.storage import read
 
 
@@ -95,3 +95,31 @@ def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read(spark, tables_dir, "embeddings").select(
         "vec_id", F.when(near_vectors.finite("embedding"), F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x))).alias("vector"))
     return top_search.nearest_rows(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main components of all embeddings, in steps of 1/256, with variance one over the distinct vectors."""
+    vectors = read(spark, tables_dir, "embeddings").where(near_vectors.finite("embedding")).select(
+        "vec_id", F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x)).alias("vector"))
+    rows, model = whitening.whiten(vectors)
+    n, sums = int(model.moments.weight), F.array(*(F.lit(int(s)) for s in model.moments.sums)).cast("array<long>")
+
+    def square(x: Column) -> Column:
+        return F.try_multiply(x, x)
+
+    # A deviation that a long cannot hold is null.
+    deviation = F.aggregate(F.zip_with("vector", sums, lambda x, s: square(F.try_subtract(F.try_multiply(x, F.lit(n).cast("long")), s))),
+                            F.lit(0).cast("long"), F.try_add)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+# Which addresses to keep whatever is known of their paths; the longest that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address with its verdict."""
+    return url_filter.judge_urls(read(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
