@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.arrays import ranges, text_slices
+from daylake.llm.arrays import BLOCK, give_back_memory, ranges, slices, text_slices
 from daylake.llm.storage import widen
 from daylake.llm.units import StretchEncoder
 
@@ -29,20 +29,14 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class Codec:
-    """One worker's encoder and decoder for a set of ranks."""
+class Encoder:
+    """One worker's encoder for a set of ranks."""
 
     def __init__(self, rank_file: bytes, pattern: str):
         ranks = read_ranks(rank_file)
         self.split = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.whole = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.size = np.array([len(t) for t in tokens], dtype=np.int64)
-        self.start = np.cumsum(self.size) - self.size
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.encode = StretchEncoder(lambda texts: [self.encode_text(t) for t in texts], self.size)
+        self.encode = StretchEncoder(lambda texts: [self.encode_text(t) for t in texts], Tokens(rank_file).size)
 
     def encode_text(self, text: str) -> list[int]:
         """Ids of one text. A very long run of white space is one piece, but for its last character if text follows."""
@@ -53,6 +47,19 @@ class Codec:
             at = end
         return ids + self.split.encode_ordinary(text[at:])
 
+
+class Tokens:
+    """The bytes of all tokens, which is what decoding needs."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = read_ranks(rank_file)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.size = np.array([len(t) for t in tokens], dtype=np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all rows' ids end to end, and the edges of the rows among them."""
         sizes = self.size[ids]
@@ -61,9 +68,9 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def codec(rank_file: bytes, pattern: str) -> Codec:
-    """The codec of this worker, with what it has learned from earlier tasks."""
-    return Codec(rank_file, pattern)
+def encoder(rank_file: bytes, pattern: str) -> Encoder:
+    """The encoder of this worker, with what it has learned from earlier tasks."""
+    return Encoder(rank_file, pattern)
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, key: str = "doc_id",
@@ -76,7 +83,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
     schema = widen(docs.select(key).schema, "ids array<int>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(rank_file, pattern)
+        own = encoder(rank_file, pattern)
         for batch in batches:
             for part, data, edges in text_slices(batch):
                 ids, at = own.encode(data, edges)
@@ -86,7 +93,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
     return docs.select(key, F.col(text).alias("text")).mapInArrow(run, schema)
 
 
-def decode_ids(encoded: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, ids: str = "ids") -> DataFrame:
+def decode_ids(encoded: DataFrame, rank_file: bytes, ids: str = "ids") -> DataFrame:
     """The rows with one more column, ``decoded``: the raw bytes that their ids stand for.
 
     Bytes rather than text: a cut list of ids may end within a character. Null and empty lists give no bytes.
@@ -96,14 +103,16 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTER
     place = encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(rank_file, pattern)
+        tokens = Tokens(rank_file)
         for batch in batches:
-            lists = batch.column(place)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            edges = np.concatenate(([0], np.cumsum(counts)))
-            data, at = own.decode(lists.flatten().to_numpy(zero_copy_only=False), edges)
-            decoded = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(batch), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], schema.fieldNames())
+            counts = batch.column(place).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for a, b in slices(counts, BLOCK // 2):
+                part = batch.slice(a, b - a)
+                edges = np.concatenate(([0], np.cumsum(counts[a:b])))
+                data, at = tokens.decode(part.column(place).flatten().to_numpy(zero_copy_only=False), edges)
+                decoded = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(part), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded.cast(pa.binary())], schema.fieldNames())
+            give_back_memory()
 
     return encoded.mapInArrow(run, schema)
