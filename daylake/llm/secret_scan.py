@@ -28,8 +28,9 @@ KINDS = ("assign", "access", "hex", "novel")
 
 # Words that announce a credential, and how many characters after one a candidate may begin.
 SENSITIVE = re.compile(r"passw|secret|token|api.?key|credential|private.?key|authorization|bearer", re.I | re.A)
-CANDIDATE = re.compile(r"(?=[+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-REACH, AROUND = 48, 512
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LETTER = re.compile(r"[A-Za-z]")
+LEAST_CANDIDATE, REACH, AROUND = 16, 48, 512
 # A private key in its armour, and a line that holds nothing but one candidate, quotes and indentation aside.
 ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:(?!-----).)*)-----END", re.S)
 LINE = re.compile(r"""["',;\\\x20\t]*(?:\r\n|\n|\r)["'>#*\x20\t]*([A-Za-z0-9+/_=-]+)(?=["',;\\\x20\t]*(?:[\r\n]|\Z))""")
@@ -69,6 +70,12 @@ def _mixed(candidate: str) -> bool:
     return any(x.isdigit() for x in candidate) and any(x.isalpha() for x in candidate)
 
 
+def _candidate(text: str, start: int, end: int) -> int:
+    """Where the candidate in a string of key characters begins: at its first letter, or the marks right before it."""
+    letter = LETTER.search(text, start, end)
+    return start + len(text[start:letter.start()].rstrip("+/_=-")) if letter else end
+
+
 def further_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """The lines that go on with the string from start to end, as a key wrapped over many lines does.
 
@@ -100,17 +107,26 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], least: float) -> l
     for key in ARMOUR.finditer(text):
         body = key[1].removeprefix("\\r").removeprefix("\\n")
         a, b = key.end(1) - len(body.lstrip()), key.start(1) + len(key[1].rstrip())
-        if any(_mixed(c[0]) for c in CANDIDATE.finditer(text, a, b)):
+        if any(_mixed(c[0]) for c in STRING.finditer(text, a, b)):
             found[a] = b
             taken[a:b] = b"\1" * (b - a)
-    done = 0  # end of the last block
-    for word in SENSITIVE.finditer(text):
-        for c in CANDIDATE.finditer(text, max(done, word.end())):
-            if c.start() > word.end() + REACH:
+    words, strings = [m.end() for m in SENSITIVE.finditer(text)], [m.span() for m in STRING.finditer(text)]
+    done = first = 0  # end of the last block, and the first string that ends after it and the word
+    dull = None  # the last candidate that was not novel
+    for word, following in zip(words, [*words[1:], len(text) + 1], strict=False):
+        while first < len(strings) and strings[first][1] <= max(done, word):
+            first += 1
+        for begin, b in strings[first:first + REACH // LEAST_CANDIDATE + 1]:
+            if begin < following <= b:
+                break  # what follows the last sensitive word in a string is looked at
+            a = _candidate(text, max(begin, done, word), b)
+            if a > word + REACH:
                 break
-            a, b = c.span()
-            if a < done or taken.find(1, a, b) < 0 and not (
-                    _mixed(c[0]) and novelty(c[0], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least):
+            if b - a < LEAST_CANDIDATE or (a, b) == dull:
+                continue
+            if taken.find(1, a, b) < 0 and not (
+                    _mixed(text[a:b]) and novelty(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least):
+                dull = a, b
                 continue
             while a > done and text[a - 1] in "0123456789+/_=-":  # a candidate is told by its first letter
                 a -= 1
