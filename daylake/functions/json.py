@@ -92,6 +92,13 @@ def element_variants(body: Column | str) -> Column:
     return as_variant_array(F.call_function("try_parse_json", _col(body)))
 
 
+def text_field(element: Column | str, name: str) -> Column:
+    """A field of a VARIANT object when it is a string, else null."""
+    value = F.call_function("try_variant_get", _col(element), F.lit(f"$.{name}"))
+    return F.when(F.call_function("schema_of_variant", value) == "STRING",
+                  F.call_function("try_variant_get", _col(element), F.lit(f"$.{name}"), F.lit("string")))
+
+
 def one_line(body: Column | str) -> Column:
     """The body with line breaks turned into spaces: lossless for valid JSON, one text line per body."""
     return F.translate(_col(body), "\r\n", "  ")

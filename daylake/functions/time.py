@@ -81,6 +81,11 @@ def window_text(day: Column | str) -> Column:
     return F.concat(_col(day).cast("date").cast("string"), F.lit("T00:00:00Z"))
 
 
+def instant_text(ts: Column | str) -> Column:
+    """A TIMESTAMP_NTZ of whole seconds formatted as the request bound text ``yyyy-MM-ddTHH:mm:ssZ``."""
+    return F.concat(F.translate(_col(ts).cast("string"), " ", "T"), F.lit("Z"))
+
+
 def day_key(day: Column | str) -> Column:
     """A DATE formatted as the ``yyyy-MM-dd`` key used in paths."""
     return _col(day).cast("date").cast("string")

@@ -60,6 +60,11 @@ def latest_landable(classified: DataFrame) -> DataFrame:
     return _latest(classified.where(J.landable("verdict")), OWNER_DAY)
 
 
+def latest_valid(classified: DataFrame) -> DataFrame:
+    """Per owner-day, the latest response that is an array of objects, an empty one included."""
+    return _latest(classified.where(F.col("verdict") == J.OK), OWNER_DAY)
+
+
 def latest_with_rows(classified: DataFrame) -> DataFrame:
     """Per owner-day, the latest response that is a non-empty array of objects: the rows that stay
     published, since a later empty or rejected response leaves them in place."""

@@ -67,6 +67,10 @@ class Roots:
     def quarantine(self) -> str:
         return f"{self.base}/quarantine/responses/run={self.run}"
 
+    @property
+    def fetched(self) -> str:
+        return f"{self.base}/windows/run={self.run}"
+
     @property
     def commits(self) -> str:
         return f"{self.base}/_commits/time_entries"

@@ -11,6 +11,7 @@ MEMBERS = "members"
 PROJECTS = "projects"
 WORKSPACES = "workspaces"
 TAGS = "tags"
+SERVICE_ENTRIES = "service_entries"
 
 
 def table_path(root: str, name: str) -> str:

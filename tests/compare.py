@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["time_entries", "api_responses", "members", "projects", "workspaces", "tags"]
+TABLES = ["service_entries", "time_entries", "api_responses", "members", "projects", "workspaces", "tags"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
