@@ -2,12 +2,14 @@
 
 A whole batch of texts is handled as one byte array with document edges, so no Python code runs per word.
 Words are runs of bytes other than the six ASCII white-space characters. Hashes are polynomials modulo
-2**64 over randomised byte values, finished with a bijective mixer.
+2**64 over randomised byte values, finished with a bijective mixer. Long strings can be made that such polynomials do not tell
+apart, whatever their base, so long words get a cryptographic hash.
 """
 
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,9 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Bytes from which on a word is hashed on its own.
+LONG_WORD = 256
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -125,6 +130,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         s, e = starts[a:b] - at, ends[a:b] - at
         out[a:b] = (total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64)
         a = b
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest())
     return mix(out)
 
 

@@ -75,6 +75,21 @@ def count_links(rows: DataFrame, similar: Callable[[list[bytes]], np.ndarray]) -
     return tasks.groupBy("bucket", "first", "second").applyInArrow(compare, "id long, links long, root long")
 
 
+def gather_links(links: DataFrame) -> DataFrame:
+    """One row for each id from those of ``count_links``: (``id``, ``links``, ``roots``: the distinct ones)."""
+    return keep(links.groupBy("id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots")), "links")
+
+
+def group_edges(gathered: DataFrame) -> DataFrame:
+    """Edges (``id``, ``root``) that connect the same ids as all pairs of an id and one of its ``roots`` do.
+
+    Rows of a large bucket have a root from each pair of blocks, and most have the same ones. So each id is tied to its smallest
+    root alone, and roots are tied to each other once for every distinct list: the edges grow like the ids.
+    """
+    ties = gathered.select(F.sort_array("roots").alias("roots")).distinct().select(F.explode("roots").alias("id"), F.array_min("roots").alias("root"))
+    return gathered.select("id", F.array_min("roots").alias("root")).union(ties)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The connected components of edges (``id``, ``root``): (``id``, ``component``), the smallest id of each.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm.arrays import mix
-from daylake.llm.links import components, count_links, shared_buckets
+from daylake.llm.links import components, count_links, gather_links, group_edges, shared_buckets
 from daylake.llm.storage import keep
 
 LEAST_COSINE = 0.98
@@ -90,9 +90,8 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, tables: int
     key_type = vectors.schema[key].dataType.simpleString()
     sets = keep(sets.mapInArrow(hashed, f"id long, copies long, first {key_type}, content binary, buckets array<long>"), "vectors")
     contents = sets.drop("buckets").join(shared_buckets(sets), "id")
-    found = keep(count_links(contents, _close(least)).groupBy("id", "root").agg(F.sum("links").alias("links")), "links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (sets.select("id", "copies", "first").join(links, "id", "left").join(components(found), "id", "left")
+    links = gather_links(count_links(contents, _close(least)))
+    classes = (sets.select("id", "copies", "first").join(links.drop("roots"), "id", "left").join(components(group_edges(links)), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     heads = classes.groupBy("component").agg(F.min("first").alias("head"))
     known = classes.join(heads, "component").select("id", "head", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))

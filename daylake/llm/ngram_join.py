@@ -4,14 +4,13 @@ Each run gives every text a few of its n-grams, drawn by a hash so that similar
 drew a common n-gram share a bucket. Large buckets are split again by further n-grams, unless their members resemble each
 other so much that this would not part them. Buckets are compared in full, with the exact Jaccard coefficient. A single
 run finds a pair at the threshold in about two of three cases, so runs are repeated until the target recall. A pair in a
-bucket that is split must draw a common n-gram again each time, so the members of such buckets get further runs.
+bucket that is split must have further n-grams in common, so texts draw several times as many of those.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm.arrays import mix, sequence_hashes, span_hashes, text_slices, word_spans
-from daylake.llm.links import components, count_links, shared_buckets
+from daylake.llm.links import components, count_links, gather_links, group_edges, shared_buckets
 from daylake.llm.storage import keep
 
 NGRAM_WORDS = 5
 LEAST_SIMILARITY = 0.8
 TARGET_RECALL = 0.9999
 SPLITS = 2
+# Further n-grams that a pair at the threshold has in common in each run, on average; it needs one for each split.
+FURTHER = 4
 LARGE_BUCKET = 1024
 _RUN_BITS = 6  # the last bits of a bucket or a drawn n-gram name its run
 _RUN = (1 << _RUN_BITS) - 1
 
 
-def runs_for(recall: float, splits: int = 0) -> int:
-    """Runs after which a pair at the threshold has met in a bucket, and stayed together in all splits, with this probability."""
-    together = (1 - math.exp(-1)) ** (splits + 1)
-    return min(_RUN + 1, math.ceil(math.log(1 - recall) / math.log(1 - together)))
+def runs_for(recall: float) -> int:
+    """Runs after which a pair at the threshold has met in a bucket with this probability, even one that was split each time."""
+    shared = [math.exp(-FURTHER) * FURTHER ** i / math.factorial(i) for i in range(SPLITS)]
+    met = (1 - math.exp(-1)) * (1 - sum(shared))
+    return min(_RUN + 1, math.ceil(math.log(1 - recall) / math.log(1 - met)))
 
 
 def text_ngrams(data: np.ndarray, edges: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,52 +71,49 @@ def _lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[by], np.arange(n + 1)), pa.int32()), pa.array(values[by].view(np.int64)))
 
 
-def draw(grams: np.ndarray, at: np.ndarray, runs: range, least: float) -> list[pa.Array]:
-    """For each level of splitting, the n-grams that each text draws in all runs: one in (least x its number) each time."""
+def draw(grams: np.ndarray, at: np.ndarray, runs: int, least: float) -> list[pa.Array]:
+    """The n-grams that each text draws in all runs: one in (least x its number) each time, and ``FURTHER`` times as many to split by."""
     n, size = len(at) - 1, np.diff(at)
     row = np.repeat(np.arange(n), size)
-    limit = np.repeat((float(2 ** 63) * np.minimum(1, 1 / (least * np.maximum(size, 1)))).astype(np.uint64) * np.uint64(2) - np.uint64(1), size)
-    levels: list[tuple[list, list]] = [([], []) for _ in range(SPLITS + 1)]
-    for run in runs:
-        x = mix(grams, 100 + run)
-        for rows, values in levels:
-            chosen = np.flatnonzero(x <= limit)
+    lists = []
+    for rate in (1, FURTHER):
+        share = np.minimum(1, rate / (least * np.maximum(size, 1)))
+        limit = np.repeat((float(2 ** 63) * share).astype(np.uint64) * np.uint64(2) - np.uint64(1), size)
+        rows, values = [], []
+        for run in range(runs):
+            chosen = np.flatnonzero(mix(grams, 100 * rate + run) <= limit)
             rows.append(row[chosen])
             values.append(mix(grams[chosen], run) & ~np.uint64(_RUN) | np.uint64(run))
-            x = (x ^ np.uint64(0xA0761D6478BD642F)) * np.uint64(0xE7037ED1A0B428DB)
-            x ^= x >> np.uint64(32)
-    return [_lists(np.concatenate(rows), np.concatenate(values), n) for rows, values in levels]
+        lists.append(_lists(np.concatenate(rows), np.concatenate(values), n))
+    return lists
 
 
-def _split_large(sets: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """(``id``, ``bucket``) with large buckets replaced by smaller ones where further n-grams part their members.
-
-    Also gives the members (``id``) of the buckets that were split, for each level at which there are any.
-    """
-    names = [f"drawn{i}" for i in range(SPLITS + 1)]
-    done, parted = [], []
-    open_ = sets.select("id", F.explode(F.array_distinct(names[0])).alias("bucket"))
-    for level in range(1, SPLITS + 1):
-        sizes = open_.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_BUCKET)
-        sizes = keep(sizes, "buckets")
+def _split_large(sets: DataFrame) -> DataFrame:
+    """(``id``, ``bucket``) with large buckets replaced by smaller ones where further n-grams part their members."""
+    done = []
+    # The n-grams of a path are taken in order, so that no two paths have the same ones.
+    open_ = sets.select("id", F.explode(F.array_distinct("drawn")).alias("bucket"), F.lit(-(1 << 63)).alias("last"))
+    for _ in range(SPLITS):
+        sizes = keep(open_.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_BUCKET), "buckets")
         if sizes.isEmpty():
             break
-        large = open_.join(sizes, "bucket")
-        same_run = F.filter(F.array_distinct(names[level]), lambda g: g.bitwiseAND(F.lit(_RUN)) == F.col("bucket").bitwiseAND(F.lit(_RUN)))
-        below = F.shiftleft(F.shiftright(F.xxhash64("bucket", "gram"), _RUN_BITS), _RUN_BITS).bitwiseOR(F.col("bucket").bitwiseAND(F.lit(_RUN)))
-        parts = (large.join(sets.select("id", names[level]), "id").select("id", "bucket", "size", F.explode(same_run).alias("gram"))
-                 .withColumn("part", below))
-        # A part with half of all members means that they are much alike: the bucket is compared as it is.
-        counts = parts.groupBy("bucket", "size", "part").agg(F.count("*").alias("n"))
-        whole = keep(counts.groupBy("bucket", "size").agg(F.max("n").alias("n")).where(F.col("n") * 2 >= F.col("size")).select("bucket"), "buckets")
-        split = keep(sizes.join(whole, "bucket", "left_anti"), "buckets")
-        if not split.isEmpty():
-            parted.append(open_.join(split, "bucket", "left_semi").select("id"))
-        done.append(open_.join(split, "bucket", "left_anti"))
-        open_ = keep(parts.join(whole, "bucket", "left_anti").select("id", F.col("part").alias("bucket")).distinct(), "buckets")
+        large = open_.join(sizes, "bucket", "left_semi").groupBy("id").agg(F.collect_list(F.struct("bucket", "last")).alias("large"))
+        run = F.col("bucket").bitwiseAND(F.lit(_RUN))
+        same_run = F.filter(F.array_distinct("further"), lambda g: (g.bitwiseAND(F.lit(_RUN)) == run) & (g > F.col("last")) & (g != F.col("bucket")))
+        members = keep(large.join(sets.select("id", "further"), "id").select("id", "further", F.inline("large"))
+                       .select("id", "bucket", same_run.alias("grams")), "buckets")
+        # If half of all members have the same smallest one, they are much alike: the bucket is compared as it is.
+        least = members.select("bucket", F.array_min("grams").alias("gram")).where("gram IS NOT NULL").groupBy("bucket", "gram").count()
+        most = least.groupBy("bucket").agg(F.max("count").alias("n"))
+        split = keep(sizes.join(most, "bucket").where(F.col("n") * 2 < F.col("size")).select("bucket"), "buckets")
+        done.append(open_.join(split, "bucket", "left_anti").select("id", "bucket"))
+        part = F.shiftleft(F.shiftright(F.xxhash64("bucket", "gram"), _RUN_BITS), _RUN_BITS).bitwiseOR(run)
+        parts = members.join(split, "bucket", "left_semi").select("id", "bucket", F.explode("grams").alias("gram"))
+        open_ = keep(parts.select("id", part.alias("bucket"), F.col("gram").alias("last")), "buckets")
+    found = open_.select("id", "bucket")
     for part in done:
-        open_ = open_.union(part.select("id", "bucket"))
-    return open_, parted
+        found = found.union(part)
+    return found
 
 
 def _alike(least: float):
@@ -147,39 +146,24 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, words: int
     repeat another one whole are kept with it. Words are compared as they are. Texts without a word, null ones too, are
     linked to nothing. Null keys are allowed and never name a group that has another key.
     """
-    runs, most = runs_for(recall), runs_for(recall, SPLITS)
+    runs = runs_for(recall)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row_id", F.xxhash64("key", "text"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, edges in text_slices(batch):
                 grams, at = text_ngrams(data, edges, words)
-                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), *map(pa.array, _set_hashes(grams, at)), *draw(grams, at, range(runs), least)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "row_id", "size", "id", "id2", *(f"drawn{i}" for i in range(SPLITS + 1))])
+                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), *map(pa.array, _set_hashes(grams, at)), *draw(grams, at, runs, least)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "row_id", "size", "id", "id2", "drawn", "further"])
 
     key_type = docs.schema[key].dataType.simpleString()
-    drawn = ", ".join(f"drawn{i} array<long>" for i in range(SPLITS + 1))
-    marks = keep(rows.mapInArrow(read_sets, f"key {key_type}, row_id long, size long, id long, id2 long, {drawn}"), "ngrams")
+    marks = keep(rows.mapInArrow(read_sets, f"key {key_type}, row_id long, size long, id long, id2 long, drawn array<long>, further array<long>"), "ngrams")
     # Texts with the same n-grams are one set; only one of them is compared.
     first = F.min(F.struct(F.col("key").isNull().alias("nameless"), "key", "row_id")).alias("first")
     sets = keep(marks.where("size > 0").groupBy("id", "id2").agg(
-        F.count("*").alias("copies"), first, *(F.first(f"drawn{i}").alias(f"drawn{i}") for i in range(SPLITS + 1))), "sets")
+        F.count("*").alias("copies"), first, F.first("drawn").alias("drawn"), F.first("further").alias("further")), "sets")
 
-    def draw_more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, edges in text_slices(batch):
-                grams, at = text_ngrams(data, edges, words)
-                same = _set_hashes(grams, at)[0] == part.column("id").to_numpy()  # else another row with this row_id
-                yield pa.RecordBatch.from_arrays([part.column("id"), *draw(grams, at, range(runs, most), least)],
-                                                 ["id", *(f"drawn{i}" for i in range(SPLITS + 1))]).filter(pa.array(same))
-
-    found_in, parted = _split_large(sets)
-    if parted:
-        members = reduce(DataFrame.union, parted).distinct()
-        again = rows.select("row_id", "text").join(sets.join(members, "id").select("id", F.col("first.row_id").alias("row_id")), "row_id")
-        more = keep(again.select("id", "text").mapInArrow(draw_more, f"id long, {drawn}").dropDuplicates(["id"]), "ngrams")
-        found_in = found_in.union(_split_large(more)[0])
-    buckets = shared_buckets(found_in.groupBy("id").agg(F.collect_set("bucket").alias("buckets")))
+    buckets = shared_buckets(_split_large(sets).groupBy("id").agg(F.collect_set("bucket").alias("buckets")))
     wanted = sets.join(buckets, "id").select("id", "copies", "buckets", F.col("first.row_id").alias("row_id"))
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +180,8 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, words: int
 
     contents = rows.select("row_id", "text").join(wanted, "row_id").select("id", "copies", "buckets", "text").mapInArrow(
         read_again, "id long, copies long, buckets array<struct<bucket:long,size:long>>, content binary")
-    found = keep(count_links(contents, _alike(least)).groupBy("id", "root").agg(F.sum("links").alias("links")), "links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (sets.select("id", "id2", "copies", "first").join(links, "id", "left").join(components(found), "id", "left")
+    links = gather_links(count_links(contents, _alike(least)))
+    classes = (sets.select("id", "id2", "copies", "first").join(links.drop("roots"), "id", "left").join(components(group_edges(links)), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     heads = classes.groupBy("component").agg(F.min("first").alias("head"))
     known = classes.join(heads, "component").select(
