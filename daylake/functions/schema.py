@@ -231,3 +231,10 @@ def element_struct(t: JType) -> T.StructType:
     """The Spark struct for array elements; an element type without fields gives an empty struct."""
     st = t.to_spark() if t.kind == "struct" else None
     return st if isinstance(st, T.StructType) else T.StructType([])
+
+
+def schema_changes(before: T.StructType, after: T.StructType) -> tuple[list[str], list[str]]:
+    """The top-level fields that are new, and those whose type changed at any depth, each in order of their names."""
+    old = {f.name: f.dataType for f in before.fields}
+    return (sorted(f.name for f in after.fields if f.name not in old),
+            sorted(f.name for f in after.fields if f.name in old and old[f.name] != f.dataType))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.functions.schema import JType, dump_type, element_struct, load_type, merge, merge_all
+from daylake.functions.schema import JType, dump_type, element_struct, load_type, merge, merge_all, schema_changes
 from daylake.functions.time import check_range
 from daylake.operators import ingest as I
 from daylake.operators import responses as R
@@ -480,6 +480,27 @@ def reconcile_raw_and_published(spark: SparkSession, tables_dir: str) -> DataFra
     return reconcile(landed, read_table(spark, tables_dir, TIME_ENTRIES))
 
 
+def run_day_by_day(spark: SparkSession, responses: DataFrame, base: str, table: str = BRONZE_TABLE) -> DataFrame:
+    """Ingest the responses as a daily schedule does: one run for each day, in order, all into one table.
+
+    Returns one row for each run that published, with the rows of the table after it, and the top-level fields that the table
+    gained or whose type was widened. Days without entries publish nothing.
+    """
+    days = [str(r["ds"]) for r in responses.select("ds").distinct().orderBy("ds").collect()]  # one short row for each day
+    roots, schema, runs = Roots(base.rstrip("/")), T.StructType([]), []
+    for day in days:
+        try:
+            published = backfill(spark, responses, roots.base, day, day, table)
+        except C.NothingToPublish:
+            continue
+        if not zones.zone_exists(spark, f"{roots.parquet}/ds={day}"):
+            continue
+        now = T.StructType([f for f in published.schema.fields if f.name != "ds"])
+        runs.append((datetime.date.fromisoformat(day), published.count(), *schema_changes(schema, now)))
+        schema = now
+    return spark.createDataFrame(runs, "ds date, table_rows long, new_fields array<string>, widened_fields array<string>")
+
+
 def rerun_day(spark: SparkSession, published: str, responses: DataFrame, day: str) -> DataFrame:
     """Re-ingest day ``day`` of table ``published`` from its latest responses.
 

@@ -32,6 +32,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def write_text(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write one small file through the Hadoop file system of its path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    out.write(bytearray(content.encode() if isinstance(content, str) else content))
+    out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``daylake`` importable by the Python workers of the session's executors (once per context).
 
@@ -54,10 +62,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     target = f"{fresh_root(spark, 'pyfiles')}/daylake.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
-    out.write(bytearray(buf.getvalue()))
-    out.close()
+    write_text(spark, target, buf.getvalue())
     sc.addPyFile(target)
     sc._daylake_shipped = True

@@ -34,6 +34,15 @@ def test_days_one_by_one_equal_one_backfill_without_a_schema(spark, scratch):
     assert _sorted(whole) == _sorted(parts)
 
 
+def test_each_daily_run_tells_what_it_changed(spark, scratch):
+    days = _responses(spark, (1, 1, '[{"id":"a","rate":{"n":1},"tags":null}]'), (2, 2, '[]'), (3, 3, '[{"id":"b","rate":{"n":2.5},"tags":["x"]},{"id":"b"}]'),
+                      (4, 4, '[{"id":"c","kiosk":null}]'))
+    found = ingest.run_day_by_day(spark, days, f"{scratch}/lake", "runs_daily.entries").orderBy("ds").collect()
+    assert [(r.ds.day, r.table_rows, r.new_fields, r.widened_fields) for r in found] == [
+        (1, 1, ["id", "rate", "tags"], []), (3, 3, [], ["rate", "tags"]), (4, 4, ["kiosk"], [])]
+    assert _sorted(spark.table("runs_daily.entries")) == _sorted(ingest.backfill(spark, days, f"{scratch}/whole", table="runs_daily.whole"))
+
+
 def test_whole_number_fractions_are_double(spark):
     bodies = _responses(spark, (1, 1, '[{"a":12.0,"b":12,"c":"v 1.0, x"}]'), (2, 1, '[{"a":12,"b":13}]'))
     assert I.joint_schema(bodies).simpleString() == "struct<a:double,b:bigint,c:string>"
