@@ -47,6 +47,8 @@ def count_links(rows: DataFrame, similar: Callable[[list[bytes]], np.ndarray]) -
         if first != second:
             side = table["block"].to_numpy()
             linked &= side[:, None] != side[None]
+        if not linked.any():  # most small buckets hold rows that met by chance
+            return pa.table({name: np.zeros(0, np.int64) for name in ("id", "links", "root")})
         root = ids.copy()
         while True:
             least = np.minimum(root, np.where(linked, root[None], np.iinfo(np.int64).max).min(1))
