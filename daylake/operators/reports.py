@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.functions.text import tag_key, with_description_key
-from daylake.functions.time import hours_between, utc_day
+from daylake.functions.time import MICROS_PER_HOUR, hours_between, micros_between, utc_day, utc_instant, utc_instant_literal
 from daylake.operators.current import current_entries, timed_current
 from daylake.operators.joins import join_dimension
 
@@ -268,3 +268,29 @@ def select_owner_entries(entries: DataFrame, workspace_id: str, user_id: str) ->
 def preview_entries(entries: DataFrame, n: int = 20) -> DataFrame:
     return (entries.select("entry_id", "ds", "landed_at", "user_id", "description", "start_at")
             .orderBy("entry_id", "ds", "landed_at").limit(n))
+
+
+def billed_month_corrections(entries: DataFrame, month: str, billed_at: str) -> DataFrame:
+    """Per project the billable time of a UTC month (``2025-03``) as billed at an instant and as it stands now, where an entry differs.
+
+    An entry's state is its latest row, before the instant or of all. A state that is missing, not billable, outside the month or without
+    a readable end after its start has no time.
+    """
+    first = F.lit(f"{month}-01").cast("date")
+    start, end = utc_instant("start_at"), utc_instant("end_at")
+    counts = F.col("billable") & (start >= first.cast("timestamp_ntz")) & (start < F.add_months(first, 1).cast("timestamp_ntz")) & (end >= start)
+    landing = F.struct("landed_at", "ds")
+    rows = entries.select("entry_id", landing.alias("at"), F.struct("workspace_id", "project_id").alias("of"),
+                          F.when(counts, micros_between(start, end)).otherwise(0).alias("time"))
+    state, before = F.struct("of", "time"), F.col("at.landed_at") < utc_instant_literal(billed_at)
+    states = rows.groupBy("entry_id").agg(F.max_by(state, F.when(before, F.col("at"))).alias("old"), F.max_by(state, "at").alias("new"))
+
+    def part(of: str, old: Column, new: Column) -> Column:
+        return F.struct(F.col(of).alias("of"), F.coalesce(old, F.lit(0)).alias("old"), new.alias("new"))
+
+    old, new, none = F.col("old.time"), F.col("new.time"), F.lit(0).cast("long")
+    parts = F.when(F.col("old.of").eqNullSafe(F.col("new.of")), F.array(part("new.of", old, new))).otherwise(
+        F.array(part("old.of", old, none), part("new.of", none, new)))
+    return states.select(F.inline(parts)).groupBy("of.workspace_id", "of.project_id").agg(
+        F.count_if(F.col("old") != F.col("new")).alias("changed_entries"), (F.sum("old") / MICROS_PER_HOUR).alias("billed_hours"),
+        (F.sum("new") / MICROS_PER_HOUR).alias("current_hours")).where("changed_entries > 0")

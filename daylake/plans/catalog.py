@@ -140,6 +140,20 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
     return spark.sql(_select(**json.loads(newest)))
 
 
+def publishes(spark: SparkSession, name: str) -> list[str]:
+    """The publishes of a table that can be restored, oldest first; each is named by its UTC time."""
+    folder = f"{table_location(spark, name).rsplit('/', 1)[0]}/{VERSIONS}"
+    return sorted(r[0].removesuffix(".json") for r in spark.read.text(folder, wholetext=True).select("_metadata.file_name").collect())
+
+
+def restore(spark: SparkSession, name: str, publish: str) -> None:
+    """Let the name stand for an earlier publish again, rows and columns alike. No data is written, and later publishes are kept too."""
+    if publish not in publishes(spark, name):
+        raise LookupError(f"{name} has no publish {publish}")
+    parent = table_location(spark, name).rsplit("/", 1)[0]
+    _point(spark, name, **json.loads(spark.read.text(f"{parent}/{VERSIONS}/{publish}.json", wholetext=True).first()[0]))
+
+
 def replace_days(spark: SparkSession, name: str, changed: DataFrame) -> None:
     """Replace the days present in ``changed``, all at once, without touching a file that readers may be using.
 

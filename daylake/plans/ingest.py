@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.functions.schema import JType, dump_type, element_struct, load_type, merge, merge_all, schema_changes
-from daylake.functions.time import check_range
+from daylake.functions.time import check_range, utc_day, utc_instant
 from daylake.operators import ingest as I
 from daylake.operators import responses as R
 from daylake.plans import catalog as C
 from daylake.session import ensure_checkpoint_dir, fresh_root
-from daylake.sources import zones
+from daylake.sources import bulk, zones
 from daylake.sources.tables import API_RESPONSES, TIME_ENTRIES, read_table
 
 BRONZE_TABLE = "bronze.time_entries"
@@ -256,6 +256,20 @@ def backfill(spark: SparkSession, responses: DataFrame, base: str, first: str |
     return spark.table(table)
 
 
+def import_export(spark: SparkSession, path: str, base: str, table: str = BRONZE_TABLE) -> DataFrame:
+    """Create or replace the table with the entries of a bulk export, a file that is one JSON array; returns the table.
+
+    The whole file is checked before anything is published; see ``bulk.read_array`` for what is rejected. An entry belongs to the UTC
+    day of its start, and those without a readable start to no day.
+    """
+    start = utc_instant(F.get_json_object("body", "$[0].timeInterval.start"))
+    owner = [F.lit(None).cast("string").alias(c) for c in R.OWNER_DAY[:2]]
+    bodies = bulk.read_array(spark, path).select(*owner, F.col("element").alias("response_id"), utc_day(start).alias("ds"), "body")
+    rows = I.parse_rows(bodies, I.joint_schema(bodies)).drop(*zones.LINEAGE)
+    C.publish(spark, rows.hint("rebalance", "ds"), table, base)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Jobs over the input tables: (spark, tables_dir, ...) -> DataFrame
 

@@ -34,6 +34,10 @@ def billable_amounts(spark, d):
     return RP.billable_amounts(_entries(spark, d), _t(spark, d, PROJECTS))
 
 
+def billed_month_corrections(spark, d, month="2025-03", billed_at="2025-04-05T00:00:00Z"):
+    return RP.billed_month_corrections(_entries(spark, d), month, billed_at)
+
+
 def tag_hours(spark, d):
     return RP.tag_hours(_entries(spark, d), _t(spark, d, TAGS))
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.functions import json as J
+from daylake.functions.time import utc_instant_literal
 from daylake.operators import quality as Q
 from daylake.operators import responses as R
 from daylake.operators.current import current_entries
 from daylake.plans import catalog as C
+from daylake.plans import ingest
 from daylake.session import ensure_checkpoint_dir, fresh_root
 from daylake.sources import zones
 from daylake.sources.tables import API_RESPONSES, TIME_ENTRIES, WORKSPACES, read_table
@@ -188,3 +190,14 @@ def merge_landed_into_silver(spark: SparkSession, d: str, name: str | None = Non
     spark.sql(f"CREATE OR REPLACE VIEW {C.quote_name(name)} AS SELECT {', '.join(SILVER_COLUMNS)} "
               f"FROM parquet.`{folder}`")
     return spark.table(name)
+
+
+def restore_earlier_publish(spark: SparkSession, d: str, instant: str = "2025-04-22T00:00:00Z") -> DataFrame:
+    """The table as first published, from the responses before an instant, after a later publish of all was undone."""
+    base, name = f"{fresh_root(spark, 'restore')}/lake", f"bronze_restore_{uuid.uuid4().hex[:8]}.time_entries"
+    responses = read_table(spark, d, API_RESPONSES)
+    ingest.backfill(spark, responses.where(F.col("fetched_at") < utc_instant_literal(instant)), base, table=name)
+    good = C.publishes(spark, name)[-1]
+    ingest.backfill(spark, responses, base, table=name)
+    C.restore(spark, name, good)
+    return spark.table(name)
