@@ -5,6 +5,9 @@ follow it. Spark's ``try_parse_json`` is strict about the value it reads (no sin
 zeros, trailing commas or raw control characters) but stops after the first value, so trailing junk is
 caught by parsing ``[body, h]`` where ``h`` is the body's own 64-bit hash: the wrapper parses to a
 two-element array ending in ``h`` only when the body is one complete JSON value.
+
+A VARIANT holds 128 MiB at most. Bodies that do not fit are parsed element by element, each into a VARIANT of its own, so
+only a single element can be too large.
 """
 
 from __future__ import annotations
@@ -12,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Bytes of text from which on a body may exceed a VARIANT, which can be several times as large as the text.
+LONG_BODY = 16 << 20
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Verdicts, in the order the rules are applied; the first that applies wins.
 HTTP_ERROR = "http_error"
 EMPTY_BODY = "empty_body"
@@ -49,6 +56,22 @@ def as_variant_array(value: Column) -> Column:
     return F.call_function("try_variant_get", value, F.lit("$"), F.lit("array<variant>"))
 
 
+def _where_long(body: Column, value: Column) -> Column:
+    return F.when(F.octet_length(body) >= LONG_BODY, value)
+
+
+def _long_is_single_value(body: Column) -> Column:
+    """``_is_single_value`` for bodies beyond a VARIANT; null for others."""
+    mark = F.xxhash64(body).cast("string")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return _where_long(body, F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == mark), F.lit(False)))
+
+
+def _long_array(body: Column) -> Column:
+    """``as_variant_array`` for bodies beyond a VARIANT; null for others."""
+    return _where_long(body, F.from_json(body, "array<variant>", STRICT))
+
+
 def is_object(element: Column) -> Column:
     """True when a VARIANT element is a JSON object."""
     return F.startswith(F.call_function("schema_of_variant", element), F.lit("OBJECT"))
@@ -65,8 +88,10 @@ def classify_frame(df: DataFrame, status: str = "status", body: str = "body") ->
     s, b = F.col(status), F.col(body)
     parsed = df.withColumn("_w", wrapped_variant(b))
     w = F.col("_w")
-    arr = as_variant_array(body_value(w))
-    staged = parsed.withColumn("_single", _is_single_value(w, b)).withColumn("_arr", arr)
+    single = F.when(w.isNotNull(), _is_single_value(w, b)).otherwise(F.coalesce(_long_is_single_value(b), F.lit(False)))
+    staged = parsed.withColumn("_single", single)
+    arr = F.when(w.isNotNull(), as_variant_array(body_value(w))).when(F.col("_single"), _long_array(b))
+    staged = staged.withColumn("_arr", arr)
     a = F.col("_arr")
     nbytes = F.octet_length(b).cast("bigint")
     verdict = (
@@ -89,7 +114,8 @@ def landable(verdict: Column | str) -> Column:
 
 def element_variants(body: Column | str) -> Column:
     """ARRAY<VARIANT> of the elements of a body already known to be one JSON array."""
-    return as_variant_array(F.call_function("try_parse_json", _col(body)))
+    b = _col(body)
+    return F.coalesce(as_variant_array(F.call_function("try_parse_json", b)), _long_array(b))
 
 
 def text_field(element: Column | str, name: str) -> Column:

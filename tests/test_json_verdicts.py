@@ -4,6 +4,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daylake.functions import json as J
 
@@ -84,3 +85,14 @@ def test_repeated_key_is_valid_json(spark):
     body = '[{"id":"a","n":1,"n":2}]'  # made up for the test
     row = J.classify_frame(spark.createDataFrame([(200, body)], "status int, body string")).first()
     assert (row["verdict"], row["elements"]) == (J.OK, 1)
+
+
+def test_bodies_beyond_a_variant_get_the_same_verdicts(spark, monkeypatch):
+    """Bodies of any size take the way of those that no VARIANT can hold."""
+    monkeypatch.setattr(J, "LONG_BODY", 0)
+    monkeypatch.setattr(J, "wrapped_variant", lambda body: F.call_function("try_parse_json", F.lit("{")))
+    test_hand_made_cases(spark)
+    test_pretty_and_compact_agree(spark)
+    rows = spark.createDataFrame([('[{"a": 1}, {"b": [1, "x"]}]',), ("[]",)], "body string")
+    same = rows.select(F.to_json(J.element_variants("body")) == F.to_json(J._long_array(F.col("body"))))
+    assert [r[0] for r in same.collect()] == [True, True]
