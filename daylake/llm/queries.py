@@ -74,7 +74,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     away = quality.held_out("doc_id", 10)
     model = language_model.fit(docs, ~away)
-    return language_model.score_texts(docs, model).select(
+    return language_model.score_texts(model).select(
         "doc_id", away.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 
