@@ -30,3 +30,9 @@ def test_each_entry_is_emitted_once_at_its_first_landing(spark, scratch):
     _run(spark, scratch, lambda source: E.start_first_landing(spark, source, f"{scratch}/first", f"{scratch}/checkpoint"))
     found = E.first_landings(spark, f"{scratch}/first").collect()
     assert sorted((r.entry_id, r.landed_at.day) for r in found) == [("a", 2), ("b", 3), ("c", 5), ("d", 8)]
+
+
+def test_later_versions_replace_the_hours_of_earlier_ones(spark, scratch):
+    _run(spark, scratch, lambda source: E.start_daily_hours(spark, source, scratch, f"{scratch}/checkpoint"))
+    found = E.daily_hours(spark, scratch).collect()
+    assert sorted((r.user_id, r.day.day, r.entries, r.hours) for r in found) == [("u", 1, 1, 3.0), ("u", 2, 2, 9.0), ("v", 1, 1, 1.0)]
