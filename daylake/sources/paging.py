@@ -1,8 +1,9 @@
 """Fetching time windows whole from a service that answers with one page of entries at most.
 
 A window whose answer fills its page may hold more, so it is split and asked for again, in rounds, until no page is
-full. The split lies in the middle of the entries received: dense times get narrow windows, and a window without an
-end needs none. A single second that holds more than a page is asked for with larger pages.
+full. It is split in the middle of the entries received, and beyond them at distances that double: dense times get narrow
+windows, a window without an end needs none, and the number of rounds grows with the logarithm of the number of pages. A
+single second that holds more than a page is asked for with larger pages.
 """
 
 from __future__ import annotations
@@ -15,10 +16,8 @@ from daylake.functions.time import instant_text, utc_day, utc_instant
 from daylake.sources import rest
 
 OWNER = ["workspace_id", "user_id"]
-
-
-def _after(ts: Column) -> Column:
-    return ts + F.expr("INTERVAL 1 SECOND")
+# Seconds from the entries received beyond which a window is not split, more than a century.
+FARTHEST = 4e9
 
 
 def _entry_starts(body: str) -> Column:
@@ -28,19 +27,27 @@ def _entry_starts(body: str) -> Column:
     return F.array_sort(F.filter(starts, lambda t: t.isNotNull()))
 
 
+def _cuts(starts: Column, start: Column, end: Column) -> Column:
+    """The whole seconds within a window at which to split it, in order; empty if it is a single second or no start can be read."""
+    first, last, middle = F.get(starts, F.lit(0)), F.element_at(starts, -1), F.get(starts, F.floor(F.size(starts) / 2).cast("int"))
+    span = F.greatest(F.timestamp_diff("SECOND", first, last), F.lit(1)).cast("double")
+    away = F.filter(F.transform(F.array(*(F.lit(2.0 ** i - 1) for i in range(33))), lambda n: n * span), lambda s: s <= FARTHEST)
+    away = F.transform(away, lambda s: F.make_dt_interval(secs=s.cast("decimal(18,6)")))
+    cuts = F.concat(F.array(middle), F.transform(away, lambda s: last + s), F.transform(away, lambda s: first - s))
+    inside = F.filter(cuts, lambda c: (start.isNull() | (c > start)) & (end.isNull() | (c < end)))
+    return F.when(F.size(starts) > 0, F.array_sort(F.array_distinct(inside))).otherwise(F.array().cast("array<timestamp_ntz>"))
+
+
 def _narrower(answers: DataFrame) -> DataFrame:
     """The windows to ask for in place of those whose answers filled their page."""
     full = answers.where((F.col("verdict") == J.OK) & (F.col("elements") >= F.col("page_size")))
-    full = full.withColumn("_starts", _entry_starts("body")).withColumn("_middle", F.get("_starts", F.floor(F.size("_starts") / 2).cast("int")))
-    middle, start, end = F.col("_middle"), F.col("window_start"), F.col("window_end")
-    cut = F.when(start.isNull() | (middle > start), middle).otherwise(_after(middle))
-
-    def window(a: Column, b: Column, size: Column) -> Column:
-        return F.struct(a.alias("window_start"), b.alias("window_end"), size.alias("page_size"))
-
-    size = F.col("page_size")
-    windows = F.when(cut.isNotNull() & (end.isNull() | (cut < end)), F.array(window(start, cut, size), window(cut, end, size)))
-    return full.select(*OWNER, F.inline(F.coalesce(windows, F.array(window(start, end, size * 2)))))
+    start, end, size = F.col("window_start"), F.col("window_end"), F.col("page_size")
+    full = full.select(*OWNER, start, end, size, _entry_starts("body").alias("_starts")).withColumn("_cuts", _cuts(F.col("_starts"), start, end))
+    bounds = F.concat(F.array(start), F.col("_cuts"), F.array(end))
+    windows = F.transform(F.sequence(F.lit(0), F.size("_cuts")), lambda i: F.struct(
+        F.get(bounds, i).alias("window_start"), F.get(bounds, i + 1).alias("window_end"),
+        F.when(F.size("_cuts") > 0, size).otherwise(size * 2).alias("page_size")))
+    return full.select(*OWNER, F.inline(windows))
 
 
 def fetch_windows(windows: DataFrame, folder: str, page_size: int = rest.DEFAULT_PAGE_SIZE, **service) -> DataFrame:

@@ -57,6 +57,16 @@ def test_windows_are_narrowed_until_no_page_is_full(spark, scratch):
         paging.fetch_windows(windows, f"{scratch}/other", 0)
 
 
+def test_many_pages_take_few_rounds(spark, scratch):
+    many = [_entry(i, DAY + timedelta(minutes=i)) for i in range(400)]
+    windows = spark.createDataFrame([("w", "u", None, None), ("w", "v", DAY, DAY + timedelta(days=1))],
+                                    "workspace_id string, user_id string, window_start timestamp_ntz, window_end timestamp_ntz")
+    answers = paging.fetch_windows(windows, f"{scratch}/pages", 10, **_service({"u": many, "v": many}))
+    found = answers.select("user_id", F.explode(F.from_json("body", "array<struct<id:string>>")["id"]).alias("id"))
+    assert found.count() == found.distinct().count() == 800
+    assert spark.read.parquet(f"{scratch}/pages").agg(F.max("round")).first()[0] < 12
+
+
 def test_consecutive_days_are_one_window(spark):
     days = spark.createDataFrame([("w", "u", date(2025, 3, d)) for d in (1, 2, 3, 3, 7)], "workspace_id string, user_id string, ds date")
     assert sorted((r.window_start.day, r.window_end.day) for r in paging.day_windows(days).collect()) == [(1, 4), (7, 8)]
