@@ -84,5 +84,12 @@ def test_calls_stay_within_the_limit(spark, scratch):
     assert all(c.attempt == 2 and c.sent_at - first[c.id] >= timedelta(seconds=1.5) for c in calls if c.id in first and c.status == 200)
 
 
+def test_the_whole_limit_is_used_when_few_tasks_run_at_once(spark, scratch):
+    requests = spark.range(200).select("id", F.concat(F.lit("https://made-up.example/"), F.col("id")).alias("url"))
+    tasks = spark.sparkContext.defaultParallelism
+    calls = rest.fetch_within_limit(requests, f"{scratch}/calls", 1000, lambda: lambda *_: (200, "[]"), concurrent_calls=tasks * 4)
+    assert calls.count() == 200 and len(calls.inputFiles()) <= tasks
+
+
 def test_waiting_times_of_the_service_are_read():
     assert [rest.wait_seconds(x) for x in (None, "", "3", "-1", "soon", "Wed, 21 Oct 2015 07:28:00 GMT")] == [0, 0, 3, 0, 0, 0]
