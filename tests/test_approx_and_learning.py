@@ -140,3 +140,8 @@ def test_forecast_shape(spark, d):
         per_user.setdefault(r["user_id"], []).append(r["weeks_ahead"])
         assert r["week_start"].weekday() == 0
     assert all(sorted(v) == [1, 2, 3] for v in per_user.values())
+
+
+def test_billable_features_are_computed_once(spark, data_root):
+    files = reports.predict_billable(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("/billable-" in f for f in files)
