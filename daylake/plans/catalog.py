@@ -174,10 +174,17 @@ def replace_days(spark: SparkSession, name: str, changed: DataFrame) -> None:
 
 
 def _merge_folders(spark: SparkSession, name: str) -> None:
-    """Write the days of the folders with the fewest days to one folder. Other days, and so most of a large table, stay."""
+    """Write the days of the folders with the fewest days to one folder. Other days, and so most of a large table, stay.
+
+    With so few folders that all would be merged, the table is written anew.
+    """
     base, table, replaced = table_location(spark, name), spark.table(name), replaced_days(spark, name)
     few = sorted(replaced, key=lambda f: len(replaced[f]))[:len(replaced) // 2 + 1]
     days, folder = sorted(d for f in few for d in replaced[f]), _new_folder(base.rsplit("/", 1)[0])
+    if len(few) == len(replaced):
+        table.hint("rebalance", "ds").write.mode("errorifexists").partitionBy("ds").parquet(folder)
+        _point(spark, name, table.columns, folder, {})
+        return
     rows = table.where(F.coalesce(F.col("ds").cast("string"), F.lit("")).isin(days))
     rows.hint("rebalance", "ds").write.mode("errorifexists").partitionBy("ds").parquet(folder)
     _point(spark, name, table.columns, base, {f: d for f, d in replaced.items() if f not in few} | {folder: days})
