@@ -9,6 +9,8 @@ repeated, whatever the batch boundaries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,36 +47,42 @@ def _newer(responses: DataFrame, present: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
-    """Validate, quarantine, land and publish one micro-batch of responses."""
-    classified = R.classify_responses(batch).persist()
-    try:
-        folder = f"{base}/quarantine/batch={batch_id}"
-        if not zones.zone_exists(spark, f"{folder}/_SUCCESS"):
-            # A replayed batch rewrites only what its own earlier attempt left unfinished.
-            R.quarantined(classified).write.mode("overwrite").parquet(folder)
-        landed = R.latest_landable(classified)
-        if zones.zone_exists(spark, f"{base}/raw"):
-            landed = _newer(landed, zones.read_raw(spark, f"{base}/raw"))
-        if not landed.isEmpty():
-            I.land_raw(spark, landed, f"{base}/raw")
-        good = R.latest_with_rows(classified)
-        zone = f"{base}/published"
-        old = spark.read.parquet(zone) if zones.zone_exists(spark, zone) else None
-        if old is not None:
-            good = _newer(good, old.select(F.col("_workspace_id").alias("workspace_id"), F.col("_user_id").alias("user_id"),
-                                           "ds", F.col("_fetched_at").alias("fetched_at"), "response_id"))
-        if good.isEmpty():
-            return
-        new = _published_rows(good)
-        if old is not None:
-            replaced = good.select(F.col("workspace_id").alias("_workspace_id"), F.col("user_id").alias("_user_id"), "ds")
-            kept = (old.join(good.select("ds").distinct(), "ds", "left_semi")
-                    .join(replaced, ["_workspace_id", "_user_id", "ds"], "left_anti"))
-            ensure_checkpoint_dir(spark)
-            new = kept.unionByName(new).checkpoint()
-        zones.write_partitions(new, zone, "parquet")
-    finally:
-        classified.unpersist()
+    """Validate, quarantine, land and publish one micro-batch of responses.
+
+    The validated responses are written once, so that no later step parses a body again, and of the zones only the days
+    that the batch touches are read.
+    """
+    staged = f"{base}/validated/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    classified = R.classify_responses(batch)
+    classified.write.mode("errorifexists").parquet(staged)
+    classified = spark.read.schema(classified.schema).parquet(staged)
+    folder = f"{base}/quarantine/batch={batch_id}"
+    if not zones.zone_exists(spark, f"{folder}/_SUCCESS"):
+        # A replayed batch rewrites only what its own earlier attempt left unfinished.
+        R.quarantined(classified).write.mode("overwrite").parquet(folder)
+    days = [r["ds"] for r in classified.where(J.landable("verdict")).select("ds").distinct().collect()]  # one short row for each day
+    touched = F.col("ds").isin(days)
+    landed = R.latest_landable(classified)
+    if zones.zone_exists(spark, f"{base}/raw"):
+        landed = _newer(landed, zones.read_raw(spark, f"{base}/raw").where(touched))
+    if not landed.isEmpty():
+        I.land_raw(spark, landed, f"{base}/raw")
+    good = R.latest_with_rows(classified)
+    zone = f"{base}/published"
+    old = spark.read.parquet(zone).where(touched) if zones.zone_exists(spark, zone) else None
+    if old is not None:
+        good = _newer(good, old.select(F.col("_workspace_id").alias("workspace_id"), F.col("_user_id").alias("user_id"),
+                                       "ds", F.col("_fetched_at").alias("fetched_at"), "response_id"))
+    if good.isEmpty():
+        return
+    new = _published_rows(good)
+    if old is not None:
+        replaced = good.select(F.col("workspace_id").alias("_workspace_id"), F.col("user_id").alias("_user_id"), "ds")
+        kept = (old.join(good.select("ds").distinct(), "ds", "left_semi")
+                .join(replaced, ["_workspace_id", "_user_id", "ds"], "left_anti"))
+        ensure_checkpoint_dir(spark)
+        new = kept.unionByName(new).checkpoint()
+    zones.write_partitions(new, zone, "parquet")
 
 
 def start(spark: SparkSession, source: DataFrame, base: str, checkpoint: str, available_now: bool = True):

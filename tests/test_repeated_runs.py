@@ -1,5 +1,7 @@
 """Runs that follow one another on the same lake: types that widen, replayed batches, copies that arrive later."""
 
+import os
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -58,6 +60,21 @@ def test_replayed_batch_and_late_copy_add_nothing(spark, scratch):
     assert [r.entry_id for r in landing.published(spark, scratch).collect()] == ["c"]
 
 
+def test_each_arrived_response_is_read_once(spark, scratch):
+    def noted(batches):
+        for rows in batches:
+            for i in rows["response_id"]:
+                open(f"{scratch}/read-{i}-{uuid.uuid4().hex}", "w").close()
+            yield rows
+
+    for i, day in enumerate((1, 1, 2)):
+        _responses(spark, (i, day, f'[{{"id":"e{i}"}}]')).write.mode("append").parquet(f"{scratch}/inbox")
+        source = spark.readStream.schema(RESPONSES).parquet(f"{scratch}/inbox").mapInPandas(noted, RESPONSES)
+        landing.start(spark, source, f"{scratch}/lake", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(r.entry_id for r in landing.published(spark, f"{scratch}/lake").collect()) == ["e1", "e2"]
+    assert sorted(name.split("-")[1] for name in os.listdir(scratch) if name.startswith("read-")) == ["0", "1", "2"]
+
+
 def test_window_text_does_not_depend_on_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
