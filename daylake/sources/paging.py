@@ -91,7 +91,9 @@ def day_responses(answers: DataFrame, owner_days: DataFrame | None = None) -> Da
     """
     good = answers.where(F.col("verdict") == J.OK)
     entries = good.select(*OWNER, "fetched_at", "window_start", F.posexplode(F.from_json("body", "array<string>")).alias("_at", "_entry"))
-    day = F.coalesce(utc_day(utc_instant(F.get_json_object("_entry", "$.timeInterval.start"))), utc_day("window_start"))
+    # A column of its own, so that each entry is searched for its start once.
+    entries = entries.withColumn("_start", F.get_json_object("_entry", "$.timeInterval.start"))
+    day = F.coalesce(utc_day(utc_instant("_start")), utc_day("window_start"))
     texts = F.transform(F.array_sort(F.collect_list(F.struct("window_start", "_at", "_entry"))), lambda e: e["_entry"])
     days = entries.withColumn("ds", day).groupBy(*OWNER, "ds").agg(
         F.max("fetched_at").alias("fetched_at"), F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body"))

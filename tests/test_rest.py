@@ -54,6 +54,14 @@ def test_requests_are_dealt_over_tasks_and_stamped_one_by_one(spark):
     assert {r["body"] for r in rows} == {"proxy"} and "address" not in out.columns
 
 
+def test_neighbouring_requests_go_to_the_same_task(spark):
+    owners = spark.createDataFrame([("w1", f"u{i}") for i in range(8)], "workspace_id string, user_id string")
+    plan = rest.plan_requests(owners, "2024-03-01", "2024-03-20")
+    out = rest.fetch(plan, transport_factory=lambda: lambda url, headers, timeout: (200, url), concurrent_calls=4)
+    tasks = out.groupBy(F.spark_partition_id()).agg(F.min("url").alias("a"), F.max("url").alias("b")).orderBy("a").collect()
+    assert len(tasks) == 4 and all(x["b"] < y["a"] for x, y in zip(tasks, tasks[1:]))
+
+
 def test_bad_ranges_are_rejected(spark):
     from daylake.functions.time import check_range
     with pytest.raises(ValueError):
