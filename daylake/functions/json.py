@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Bytes of text from which on a body may exceed a VARIANT, which can be several times as large as the text.
 LONG_BODY = 16 << 20
+# An array read as this type has an entry for each element, null unless it is an object; no element is copied out of the VARIANT.
+OBJECTS = "array<struct<>>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Verdicts, in the order the rules are applied; the first that applies wins.
@@ -41,14 +43,14 @@ def wrapped_variant(body: Column | str) -> Column:
 
 
 def _is_single_value(wrapped: Column, body: Column) -> Column:
-    items = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
+    items = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit(OBJECTS))
     tail = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("bigint"))
     return F.coalesce((F.array_size(items) == 2) & (tail == F.xxhash64(body)), F.lit(False))
 
 
-def body_value(wrapped: Column) -> Column:
-    """The body's JSON value as VARIANT, taken from the wrapper."""
-    return F.call_function("variant_get", wrapped, F.lit("$[0]"))
+def _are_objects(wrapped: Column) -> Column:
+    """For each element of the body's array whether it is an object; null when the body is no array."""
+    return F.transform(F.call_function("try_variant_get", wrapped, F.lit("$[0]"), F.lit(OBJECTS)), lambda e: e.isNotNull())
 
 
 def as_variant_array(value: Column) -> Column:
@@ -90,7 +92,7 @@ def classify_frame(df: DataFrame, status: str = "status", body: str = "body") ->
     w = F.col("_w")
     single = F.when(w.isNotNull(), _is_single_value(w, b)).otherwise(F.coalesce(_long_is_single_value(b), F.lit(False)))
     staged = parsed.withColumn("_single", single)
-    arr = F.when(w.isNotNull(), as_variant_array(body_value(w))).when(F.col("_single"), _long_array(b))
+    arr = F.when(w.isNotNull(), _are_objects(w)).when(F.col("_single"), F.transform(_long_array(b), is_object))
     staged = staged.withColumn("_arr", arr)
     a = F.col("_arr")
     nbytes = F.octet_length(b).cast("bigint")
@@ -99,7 +101,7 @@ def classify_frame(df: DataFrame, status: str = "status", body: str = "body") ->
         .when(b.isNull() | (nbytes == 0), F.lit(EMPTY_BODY))
         .when(~F.col("_single"), F.lit(NOT_JSON))
         .when(a.isNull(), F.lit(NOT_ARRAY))
-        .when(~F.forall(a, is_object), F.lit(NOT_OBJECTS))
+        .when(~F.forall(a, lambda is_one: is_one), F.lit(NOT_OBJECTS))
         .otherwise(F.lit(OK))
     )
     out = staged.withColumn("verdict", verdict).withColumn("body_bytes", nbytes)

@@ -1,6 +1,7 @@
 """Response classification against a brute-force Python classifier, on hand-made and generated bodies."""
 
 import json
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +88,13 @@ def test_repeated_key_is_valid_json(spark):
     assert (row["verdict"], row["elements"]) == (J.OK, 1)
 
 
+def test_classifying_copies_no_element(spark):
+    """Elements are only looked at: turning each into a VARIANT of its own takes several times as long as parsing the body."""
+    classified = J.classify_frame(spark.createDataFrame(CASES, "status int, body string"))
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant_get(" in plan and not re.search(r"variant_get\([^()]*, (array<variant>|ArrayType\(VariantType)", plan)
+
+
 def test_bodies_beyond_a_variant_get_the_same_verdicts(spark, monkeypatch):
     """Bodies of any size take the way of those that no VARIANT can hold."""
     monkeypatch.setattr(J, "LONG_BODY", 0)
