@@ -129,4 +129,5 @@ def text_field(element: Column | str, name: str) -> Column:
 
 def one_line(body: Column | str) -> Column:
     """The body with line breaks turned into spaces: lossless for valid JSON, one text line per body."""
-    return F.translate(_col(body), "\r\n", "  ")
+    # Unlike translate, replace hands a text without a match on as it is.
+    return F.replace(F.replace(_col(body), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

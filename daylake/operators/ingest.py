@@ -36,7 +36,7 @@ def element_types(bodies: DataFrame, group: str = "ds", keep_empty: bool = False
     explode = F.explode_outer if keep_empty else F.explode
     # A VARIANT keeps 12.0 as the whole number 12; JSON inference reads any fraction as double. Inside text
     # the replacement changes no type.
-    fractions = F.regexp_replace("body", r"(?<=\d)\.0+(?=[\s,\]}])", ".5")
+    fractions = F.when(F.contains("body", F.lit(".0")), F.regexp_replace("body", r"(?<=\d)\.0+(?=[\s,\]}])", ".5")).otherwise(F.col("body"))
     el = bodies.select(group, explode(J.element_variants(fractions)).alias("v"))
     rows = el.groupBy(group).agg(F.call_function("schema_of_variant_agg", F.col("v")).alias("t")).collect()
     out = {r[group]: parse_variant_type(r["t"]) for r in rows}
@@ -67,19 +67,28 @@ def joint_schema(bodies: DataFrame) -> T.StructType:
     return element_struct(merge_all(element_types(bodies).values()))
 
 
+def _days(rows: DataFrame) -> DataFrame:
+    """The days of the rows, few enough to be sent to every task: joined so, the rows of one day need not meet in one task."""
+    return F.broadcast(rows.select("ds").distinct())
+
+
 def land_raw(spark: SparkSession, landed: DataFrame, raw_root: str) -> None:
     """Write each owner-day's landed body to the raw zone, replacing only those owner-days.
 
     ``landed`` has workspace_id, user_id, ds, response_id, fetched_at and body. Lines of other owners
-    on the same days are carried over, so a partial re-run never erases them.
+    on the same days are carried over, so a partial re-run never erases them. Where no owner-day has landed before,
+    the new lines are added and the days' earlier files stay as they are.
     """
     new = landed.select("workspace_id", "user_id", "response_id",
                         F.col("fetched_at").cast("string").alias("fetched_at"),
                         J.one_line("body").alias("body"), "ds")
     if zones.zone_exists(spark, raw_root):
-        days = new.select("ds").distinct()
-        old = (spark.read.schema(zones.RAW_SCHEMA).json(raw_root).join(days, "ds", "left_semi")
-               .join(new.select(*OWNER_DAY), OWNER_DAY, "left_anti"))
+        owner_days, raw = new.select(*OWNER_DAY), spark.read.schema(zones.RAW_SCHEMA).json(raw_root)
+        on_same_days = raw.join(_days(new), "ds", "left_semi")
+        if on_same_days.select(*OWNER_DAY).join(owner_days, OWNER_DAY, "left_semi").isEmpty():
+            zones.add_to_partitions(new, raw_root, "json")
+            return
+        old = on_same_days.join(owner_days, OWNER_DAY, "left_anti")
         ensure_checkpoint_dir(spark)
         # The files being replaced are read above; materialise before overwriting them.
         new = old.unionByName(new).checkpoint()
@@ -145,23 +154,29 @@ def convert(spark: SparkSession, bodies: DataFrame, zone_root: str, schema: T.St
             strict: bool = False, whole_days: bool = False) -> T.StructType:
     """Convert non-empty bodies (arrays of objects) into the Parquet zone, replacing their owner-days.
 
-    Returns the schema used. With ``schema`` given, bodies are read in one pass against it; with
+    Where the zone holds none of these yet, their rows are added and the days' earlier files stay as they are. Returns the schema used. With ``schema`` given, bodies are read in one pass against it; with
     ``strict`` a value that does not fit its declared type fails the job and names the day. With ``whole_days``
     nothing of the days' earlier rows is kept, so their types do not matter.
     """
     if schema is None:
         schema = joint_schema(bodies)
-    rows = parse_rows(bodies, schema, strict)
+    rows, write = parse_rows(bodies, schema, strict), zones.write_partitions
     if zones.zone_exists(spark, zone_root) and not whole_days:
-        days = bodies.select("ds").distinct()
+        owner_day = ["_workspace_id", "_user_id", "ds"]
         replaced = bodies.select(F.col("workspace_id").alias("_workspace_id"),
                                  F.col("user_id").alias("_user_id"), "ds")
-        old = (spark.read.option("mergeSchema", "true").parquet(zone_root).join(days, "ds", "left_semi")
-               .join(replaced, ["_workspace_id", "_user_id", "ds"], "left_anti"))
-        ensure_checkpoint_dir(spark)
-        rows = old.unionByName(rows, allowMissingColumns=True).checkpoint()
+        zone = spark.read.option("mergeSchema", "true").parquet(zone_root)
+        on_same_days = zone.join(_days(bodies), "ds", "left_semi")
+        held = {f.name: f.dataType for f in zone.schema.fields}
+        if all(held.get(f.name, f.dataType) == f.dataType for f in rows.schema.fields) \
+                and on_same_days.select(*owner_day).join(replaced, owner_day, "left_semi").isEmpty():
+            write = zones.add_to_partitions
+        else:
+            old = on_same_days.join(replaced, owner_day, "left_anti")
+            ensure_checkpoint_dir(spark)
+            rows = old.unionByName(rows, allowMissingColumns=True).checkpoint()
     try:
-        zones.write_partitions(rows, zone_root, "parquet")
+        write(rows, zone_root, "parquet")
     except Exception as exc:  # report which days could not be read, then re-raise
         if strict:
             days = unreadable_days(bodies, schema)

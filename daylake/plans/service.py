@@ -54,7 +54,8 @@ def catch_up(spark: SparkSession, owners: DataFrame, base: str, first: str, last
     """Fetch and publish the owner-days of a range that have no landed response; returns the table. A second run asks for nothing."""
     first, last = check_range(first, last)
     roots = ingest.Roots(base.rstrip("/"))
-    missing = R.catch_up_missing_days(owners, _recorded(spark, roots), first, last)
+    ensure_checkpoint_dir(spark)
+    missing = R.catch_up_missing_days(owners, _recorded(spark, roots), first, last).checkpoint()
     if not missing.isEmpty():
         ingest.backfill(spark, _fetch_days(spark, missing, roots, page_size, **service), roots.base, table=table)
     return spark.table(table)

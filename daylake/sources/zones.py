@@ -58,6 +58,11 @@ def write_partitions(df: DataFrame, root: str, fmt: str) -> None:
      .partitionBy("ds").format(fmt).save(root))
 
 
+def add_to_partitions(df: DataFrame, root: str, fmt: str) -> None:
+    """Add rows to their ``ds`` partitions as files of their own; nothing that lies there is read or rewritten."""
+    df.hint("rebalance", "ds").write.mode("append").partitionBy("ds").format(fmt).save(root)
+
+
 def scan_raw_entries(spark: SparkSession, root: str, days: list | None = None,
                      schema: T.StructType | None = None) -> DataFrame:
     """One row per element of the landed bodies of ``days`` (all days when None), plus ds.

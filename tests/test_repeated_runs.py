@@ -3,6 +3,7 @@
 import os
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,23 @@ def test_days_one_by_one_equal_one_backfill_without_a_schema(spark, scratch):
     assert _sorted(whole) == _sorted(parts)
 
 
+def test_new_owners_of_a_landed_day_are_added_beside_its_files(spark, scratch):
+    def files():
+        return {p for zone in ("raw", "parquet") for p in Path(scratch, "lake", zone).rglob("part-*")}
+
+    def run(user, *responses):
+        return ingest.backfill(spark, _responses(spark, *responses).withColumn("user_id", F.lit(user)), f"{scratch}/lake", table="runs_owners.entries")
+
+    run("u", (1, 1, '[{"id":"a","n":1}]'), (2, 2, '[{"id":"b","n":2}]'))
+    before = files()
+    assert _sorted(run("v", (3, 1, '[{"id":"c","n":3,\n"more":"x"}]'), (4, 2, "[]")).select("id", "n", "more", F.day("ds").alias("d"))) == [
+        "Row(d=1, id='a', more=None, n=1)", "Row(d=1, id='c', more='x', n=3)", "Row(d=2, id='b', more=None, n=2)"]
+    assert before < files()
+    # A later response of an owner-day replaces its rows and no others.
+    assert sorted(r.id for r in run("u", (5, 1, '[{"id":"d","n":4}]')).collect()) == ["b", "c", "d"]
+    assert spark.read.json(f"{scratch}/lake/raw/time_entries").count() == 4
+
+
 def test_each_daily_run_tells_what_it_changed(spark, scratch):
     days = _responses(spark, (1, 1, '[{"id":"a","rate":{"n":1},"tags":null}]'), (2, 2, '[]'), (3, 3, '[{"id":"b","rate":{"n":2.5},"tags":["x"]},{"id":"b"}]'),
                       (4, 4, '[{"id":"c","kiosk":null}]'))
